@@ -1,0 +1,8 @@
+"""DuckDB SQL that states the results of the queries, used to test them.
+
+Each constant is a query over the tables registered as views under their
+own names, written independently of the Spark code (DuckDB's ``ASOF
+JOIN`` and window functions rather than the DataFrame operators).
+"""
+
+ORACLES: dict[str, str] = {}
