@@ -5,9 +5,9 @@ index trading days, gold's own days). These operators put them on one
 calendar:
 
 * ``asof_join`` - for each left row, the latest right row of the same key
-  dated on or before it. Written as one union and one window per key
-  instead of a correlated lookup, so it is a single sort per key rather
-  than a nested-loop join.
+  dated on or before it. Written as one union and one window per key over
+  the distinct left dates, then an equi-join back, instead of a correlated
+  lookup, so it never becomes a nested-loop join.
 * ``date_bounds``, ``daily_spine``, ``month_end_spine`` - per-country
   calendars generated with ``sequence`` and ``explode``.
 * ``fill_forward`` - carry the last known value of several columns along a
@@ -32,30 +32,39 @@ def asof_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     ``right_on`` that is on or before ``left_on``; no staleness limit.
     Nulls when there is none. Right rows must be unique per key and date.
 
-    Both sides are unioned and sorted once per key; on equal dates right
-    rows sort first, so a same-day right row matches.
+    The match is found for the distinct (key, date) pairs of the left side
+    only: they are unioned with the right rows and sorted once per key (on
+    equal dates right rows sort first, so a same-day right row matches).
+    Each key's sort therefore holds at most two rows per calendar date, so
+    however many left rows one key has, no task receives them all. The
+    left side then takes its match with an equi-join on (key, date), which
+    adaptive execution broadcasts when the matches are small.
     """
     right_by = list(right_by) if right_by is not None else list(by)
     right_cols = list(right_cols) if right_cols is not None else [
         c for c in right.columns if c not in right_by]
     keys = [f"_k{i}" for i in range(len(by))]
-    lstruct = F.struct(*[F.col(c) for c in left.columns])
     rstruct = F.struct(*[F.col(c) for c in right_cols])
-    lside = left.select(*[F.col(c).alias(k) for c, k in zip(by, keys)],
-                        F.col(left_on).alias("_t"), F.lit(1).alias("_side"),
-                        lstruct.alias("_l"), F.lit(None).cast(rstruct_type(right, right_cols))
-                        .alias("_r"))
+    probes = (left.select(*[F.col(c).alias(k) for c, k in zip(by, keys)],
+                          F.col(left_on).alias("_t"))
+              .distinct()
+              .select("*", F.lit(1).alias("_side"),
+                      F.lit(None).cast(rstruct_type(right, right_cols)).alias("_r")))
     rside = right.select(*[F.col(c).alias(k) for c, k in zip(right_by, keys)],
                          F.col(right_on).alias("_t"), F.lit(0).alias("_side"),
-                         F.lit(None).cast(rstruct_type(left, left.columns)).alias("_l"),
                          rstruct.alias("_r"))
     frame = (Window.partitionBy(*keys).orderBy("_t", "_side")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = (lside.unionByName(rside)
+    matched = (probes.unionByName(rside)
                .withColumn("_m", F.last("_r", ignorenulls=True).over(frame))
-               .filter(F.col("_side") == 1))
-    return matched.select(*[F.col(f"_l.{c}").alias(c) for c in left.columns],
-                          *[F.col(f"_m.{c}").alias(c) for c in right_cols])
+               .filter(F.col("_side") == 1)
+               .select(*keys, "_t", "_m"))
+    # Null-safe, so a null key or date meets the match computed for it.
+    on = [left[c].eqNullSafe(matched[k]) for c, k in zip(by, keys)]
+    on.append(left[left_on].eqNullSafe(matched["_t"]))
+    joined = left.join(matched, on, "left")
+    return joined.select(*[left[c] for c in left.columns],
+                         *[F.col(f"_m.{c}").alias(c) for c in right_cols])
 
 
 def rstruct_type(df: DataFrame, cols: Sequence[str]):

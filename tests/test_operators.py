@@ -156,3 +156,22 @@ def test_row_counts_reports_empty_tables(spark):
     full = spark.range(3)
     out = aggregates.row_counts({"a": full, "b": empty}).orderBy("tbl")
     assert rows(out, "tbl", "n") == [("a", 3), ("b", 0)]
+
+
+def test_asof_join_matches_brute_force_with_repeated_and_null_left_rows(spark):
+    left_rows = [("A", D(2024, 1, 3))] * 5 + [("A", D(2024, 1, 7)), ("A", None),
+                                             (None, D(2024, 1, 4)), ("B", D(2024, 1, 1))] * 2
+    right_rows = [("A", D(2024, 1, 2), 1.0), ("A", D(2024, 1, 6), 2.0), ("B", D(2024, 1, 2), 3.0),
+                  (None, D(2024, 1, 1), 4.0)]
+    left = spark.createDataFrame(left_rows, "k string, d date")
+    right = spark.createDataFrame(right_rows, "k string, rd date, v double")
+
+    def brute(k, d):
+        if d is None:
+            return None
+        cands = [(rd, v) for rk, rd, v in right_rows if rk == k and rd <= d]
+        return max(cands)[1] if cands else None
+
+    got = sorted(rows(calendar.asof_join(left, right, "d", "rd", by=["k"]), "k", "d", "v"),
+                 key=repr)
+    assert got == sorted([(k, d, brute(k, d)) for k, d in left_rows], key=repr)
