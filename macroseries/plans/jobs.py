@@ -352,6 +352,16 @@ def stream_gold_upsert(spark, source_dir):
     return _stream(spark, source_dir, "gold_prices")
 
 
+def stream_inflation_upsert(spark, source_dir):
+    """Landed inflation pages applied to inflation as a file stream."""
+    return _stream(spark, source_dir, "inflation")
+
+
+def stream_interest_rates_upsert(spark, source_dir):
+    """Landed deposit-rate pages applied to interest_rates as a file stream."""
+    return _stream(spark, source_dir, "interest_rates")
+
+
 # -------------------------------------------------------------- staging views
 
 def clean_fx(spark, source_dir):

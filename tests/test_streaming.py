@@ -4,49 +4,61 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from macroseries.plans import jobs
-from macroseries.schemas import EXCHANGE_RATES
+from macroseries.schemas import EXCHANGE_RATES, RAW_TABLES
 from macroseries.sources.tables import read_table, table_path
 from macroseries.store import TableStore
 from macroseries.streaming import upserts
 from support import data_dir
 
-KEY_VALUE = ["base_currency", "target_currency", "rate_date", "rate", "source"]
+# table: (landed table, batch job giving the same final table)
+CASES = {
+    "exchange_rates": ("fx_responses", jobs.upsert_fx),
+    "share_index": ("index_responses", jobs.upsert_index),
+    "inflation": ("indicator_responses", jobs.upsert_inflation),
+    "interest_rates": ("indicator_responses", jobs.upsert_interest_rates),
+}
 
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.select(*KEY_VALUE).collect())
+def _rows(df, spec):
+    cols = [*spec.key, *spec.value_cols, "source"]
+    return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def _land(source, landing, part, parts):
+def _land(source, landing, landed, part, parts):
     """Land one slice of the replies as its own file, as a fetcher would."""
-    table = pq.read_table(table_path(source, "fx_responses"))
+    table = pq.read_table(table_path(source, landed))
     keep = pc.equal(pc.bit_wise_and(table["response_id"], parts - 1), part)
-    pq.write_table(table.filter(keep), os.path.join(landing, f"fx_responses_part{part}.parquet"))
+    pq.write_table(table.filter(keep), os.path.join(landing, f"{landed}_part{part}.parquet"))
 
 
-def test_stream_across_restart_matches_batch_upsert_and_replay_changes_nothing(spark, scratch):
+@pytest.mark.parametrize("table", sorted(CASES))
+def test_stream_across_restart_matches_batch_upsert_and_replay_changes_nothing(
+        spark, scratch, table):
+    landed, batch_job = CASES[table]
+    spec = RAW_TABLES[table]
+    tracked = upserts.tracked_spec(spec).name
     source = data_dir("odd")
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    store = TableStore(spark, os.path.join(scratch, "store"), {
-        upserts.tracked_spec(EXCHANGE_RATES).name: table_path(source, "exchange_rates")})
+    store = TableStore(spark, os.path.join(scratch, "store"),
+                       {tracked: table_path(source, table)})
     checkpoint = os.path.join(scratch, "checkpoint")
 
-    _land(source, landing, 0, 2)
-    upserts.run_stream_upsert(spark, landing, store, "exchange_rates", checkpoint)
-    first_versions = store.versions("exchange_rates_tracked")
-    _land(source, landing, 1, 2)
-    after_restart = upserts.run_stream_upsert(spark, landing, store, "exchange_rates", checkpoint)
-    assert len(store.versions("exchange_rates_tracked")) > len(first_versions)
+    _land(source, landing, landed, 0, 2)
+    upserts.run_stream_upsert(spark, landing, store, table, checkpoint)
+    first_versions = store.versions(tracked)
+    _land(source, landing, landed, 1, 2)
+    after_restart = upserts.run_stream_upsert(spark, landing, store, table, checkpoint)
+    assert len(store.versions(tracked)) > len(first_versions)
 
-    batch = jobs.upsert_fx(spark, source)
-    assert _rows(after_restart) == _rows(batch)
+    assert _rows(after_restart, spec) == _rows(batch_job(spark, source), spec)
     ids = after_restart.select("id")
     assert ids.count() == ids.distinct().count()
 
-    replayed = upserts.run_stream_upsert(spark, landing, store, "exchange_rates",
+    replayed = upserts.run_stream_upsert(spark, landing, store, table,
                                          os.path.join(scratch, "checkpoint-replay"))
     assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, after_restart.collect()))
 
@@ -59,4 +71,5 @@ def test_stream_with_nothing_landed_keeps_the_table(spark, scratch):
         upserts.tracked_spec(EXCHANGE_RATES).name: table_path(source, "exchange_rates")})
     out = upserts.run_stream_upsert(spark, landing, store, "exchange_rates",
                                     os.path.join(scratch, "checkpoint"))
-    assert _rows(out) == _rows(read_table(spark, source, "exchange_rates"))
+    assert _rows(out, EXCHANGE_RATES) == _rows(read_table(spark, source, "exchange_rates"),
+                                               EXCHANGE_RATES)
