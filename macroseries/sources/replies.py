@@ -46,9 +46,12 @@ _INDICATOR_RECORD = T.StructType([
 ])
 
 
-def _is_json_array(text: Column) -> Column:
-    # json_array_length is null unless the text is a well-formed JSON array.
-    return F.json_array_length(text).isNotNull()
+def _opens_array(text: Column) -> Column:
+    # Text whose first non-blank character is '[' may be an array. from_json
+    # turns a malformed or truncated array into null, which callers drop, but
+    # it would read a lone object as a one-element array, so objects are
+    # excluded here without parsing the text a second time.
+    return F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("["))
 
 
 def _is_json_object(text: Column) -> Column:
@@ -79,7 +82,7 @@ def fx_daily_rows(responses: DataFrame) -> DataFrame:
     """Single-day FX replies as rows with the rate still at full precision."""
     first = F.try_element_at(F.from_json("body", T.ArrayType(_FX_ELEMENT)), F.lit(1))
     rows = (responses
-            .filter(F.col("req_date").isNotNull() & _is_json_array(F.col("body")))
+            .filter(F.col("req_date").isNotNull() & _opens_array(F.col("body")))
             .select("response_id",
                     F.col("base").alias("base_currency"),
                     F.col("quote").alias("target_currency"),
@@ -94,7 +97,7 @@ def fx_daily_rows(responses: DataFrame) -> DataFrame:
 def fx_series_rows(responses: DataFrame) -> DataFrame:
     """FX range replies, one row per element, rate at full precision."""
     exploded = (responses
-                .filter(F.col("req_from").isNotNull() & _is_json_array(F.col("body")))
+                .filter(F.col("req_from").isNotNull() & _opens_array(F.col("body")))
                 .select("response_id", "base", "quote", "fetched_at",
                         F.posexplode(F.from_json("body", T.ArrayType(_FX_ELEMENT)))
                         .alias("pos", "el")))
@@ -234,7 +237,7 @@ def indicator_rows(responses: DataFrame, indicator: str) -> DataFrame:
                 .filter((F.col("indicator") == indicator)
                         & (F.json_array_length("body") >= 2))
                 .withColumn("_records", records)
-                .filter(_is_json_array(F.col("_records")))
+                .filter(_opens_array(F.col("_records")))
                 .select("response_id", "fetched_at",
                         F.posexplode(F.from_json("_records", T.ArrayType(_INDICATOR_RECORD)))
                         .alias("pos", "rec")))
