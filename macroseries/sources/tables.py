@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.schemas import ALL_TABLES
 
+# Landed reply tables: parsing their bodies is the CPU-heavy step of a load.
+REPLY_TABLES = frozenset({"fx_responses", "gold_responses", "gold_csv_lines",
+                          "index_responses", "indicator_responses"})
+
+# Compressed bytes of landed replies per parsing task when a scan is spread.
+SPREAD_BYTES_PER_TASK = 1 << 20
+
 
 def conform_columns(df: DataFrame, name: str) -> DataFrame:
     """Select a known table's declared columns, cast to the declared types.
@@ -23,6 +32,37 @@ def table_path(directory: str, name: str) -> str:
     return f"{directory.rstrip('/')}/{name}.parquet"
 
 
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
+def spread(df: DataFrame, path: str, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
+    """Spread a scan that arrives in fewer tasks than its size calls for.
+
+    A Parquet row group is never split, so a file written as one large row
+    group is read, and its replies parsed, by a single task. When the scan
+    has fewer tasks than both the cluster's cores and one per
+    ``bytes_per_task`` of stored data, the rows are dealt round-robin into
+    that many partitions. A scan of many files already has enough tasks
+    and is returned unchanged, without sizing the folder. Filters and
+    column pruning still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = df.rdd.getNumPartitions()
+    if tasks >= cores:
+        return df
+    wanted = min(cores, max(1, math.ceil(_stored_bytes(df.sparkSession, path) / bytes_per_task)))
+    return df.repartition(wanted) if wanted > tasks else df
+
+
 def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
-    """Read ``<directory>/<name>.parquet`` with the table's declared schema."""
-    return conform_columns(spark.read.parquet(table_path(directory, name)), name)
+    """Read ``<directory>/<name>.parquet`` with the table's declared schema.
+
+    Landed reply tables are spread over enough tasks to parse in parallel.
+    """
+    path = table_path(directory, name)
+    df = conform_columns(spark.read.parquet(path), name)
+    return spread(df, path) if name in REPLY_TABLES else df
