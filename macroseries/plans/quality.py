@@ -2,9 +2,9 @@
 
 ``quality_report`` runs them all and returns one row per check:
 ``(model, check, column, failures, passed)``. Checks of one model that
-only need row predicates (not-null, accepted values, ranges) share a
-single aggregation pass with ``count_if``; each uniqueness check is one
-grouped aggregation. Uniqueness of a series table is checked on its full
+only need row predicates (not-null, accepted values, ranges) are counted
+with ``count_if`` in the same grouped aggregation as the model's first
+uniqueness check, so each model is read once for both kinds. Uniqueness of a series table is checked on its full
 key (for example index and date), since every series table holds many
 series.
 """
@@ -98,25 +98,47 @@ def _row(model: str, check: Check, failures: Column) -> Column:
                     failures.cast("bigint").alias("failures"))
 
 
+def _present(columns: tuple[str, ...]) -> Column:
+    present = F.lit(True)
+    for name in columns:
+        present = present & F.col(name).isNotNull()
+    return present
+
+
+def _duplicated_keys(groups: DataFrame, columns: tuple[str, ...]) -> Column:
+    # Keys with a null part are not values, so they never count as repeated.
+    return F.count_if(_present(columns) & (F.col("_n") > 1))
+
+
 def check_model(model: str, df: DataFrame, checks: list[Check]) -> list[DataFrame]:
-    """Result rows of one model's checks, as small DataFrames."""
-    parts = []
+    """Result rows of one model's checks, as small DataFrames.
+
+    The row checks (not-null, accepted values, ranges) ride along with the
+    model's first uniqueness check: rows are grouped by that check's
+    columns, each group counts its rows and its failing rows (a partial
+    aggregation), and one global aggregation over the groups gives every
+    count. So the model is read once for all of them. Each further
+    uniqueness check is one more grouped aggregation. A model without a
+    uniqueness check is counted in a single global aggregation.
+    """
     row_checks = [c for c in checks if c.kind != "unique"]
-    if row_checks:
-        counts = df.agg(*[F.count_if(_failing(c)).alias(f"_c{i}")
-                          for i, c in enumerate(row_checks)])
-        parts.append(counts.select(F.explode(F.array(*[
-            _row(model, c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)])).alias("r"))
-            .select("r.*"))
-    for c in checks:
-        if c.kind != "unique":
-            continue
-        present = F.lit(True)
-        for name in c.columns:
-            present = present & F.col(name).isNotNull()
-        dupes = (df.filter(present).groupBy(*c.columns).agg(F.count(F.lit(1)).alias("n"))
-                 .filter(F.col("n") > 1))
-        parts.append(dupes.agg(F.count(F.lit(1)).alias("_f"))
+    unique = [c for c in checks if c.kind == "unique"]
+    failing = [F.count_if(_failing(c)).alias(f"_c{i}") for i, c in enumerate(row_checks)]
+    if unique:
+        first = unique[0]
+        groups = df.groupBy(*first.columns).agg(F.count(F.lit(1)).alias("_n"), *failing)
+        totals = groups.agg(*[F.coalesce(F.sum(f"_c{i}"), F.lit(0)).alias(f"_c{i}")
+                              for i in range(len(row_checks))],
+                            _duplicated_keys(groups, first.columns).alias("_u"))
+        rows = [_row(model, c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)]
+        rows.append(_row(model, first, F.col("_u")))
+    else:
+        totals = df.agg(*failing)
+        rows = [_row(model, c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)]
+    parts = [totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")] if rows else []
+    for c in unique[1:]:
+        groups = df.groupBy(*c.columns).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(groups.agg(_duplicated_keys(groups, c.columns).alias("_f"))
                      .select(_row(model, c, F.col("_f")).alias("r")).select("r.*"))
     return parts
 
