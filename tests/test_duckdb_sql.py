@@ -2,7 +2,7 @@
 
 import pytest
 
-from macroseries.plans import jobs, reference_sql
+from macroseries.plans import jobs, duckdb_sql
 from support import compare, data_dir, duck
 
 SCALES = ("sf0.001", "odd")
@@ -14,9 +14,9 @@ def scale(request):
     return directory, duck(directory)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.ORACLES))
-def test_job_matches_reference_sql(spark, scale, name):
+@pytest.mark.parametrize("name", sorted(duckdb_sql.ORACLES))
+def test_job_matches_duckdb_sql(spark, scale, name):
     directory, con = scale
     result = getattr(jobs, name)(spark, directory)
-    problems = compare(result, con, reference_sql.ORACLES[name], rel=1e-7)
+    problems = compare(result, con, duckdb_sql.ORACLES[name], rel=1e-7)
     assert not problems, "\n".join(problems)
