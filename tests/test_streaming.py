@@ -5,8 +5,9 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from macroseries.plans import jobs
+from macroseries.plans import jobs, loads
 from macroseries.schemas import EXCHANGE_RATES, RAW_TABLES
 from macroseries.sources.tables import read_table, table_path
 from macroseries.store import TableStore
@@ -73,3 +74,23 @@ def test_stream_with_nothing_landed_keeps_the_table(spark, scratch):
                                     os.path.join(scratch, "checkpoint"))
     assert _rows(out, EXCHANGE_RATES) == _rows(read_table(spark, source, "exchange_rates"),
                                                EXCHANGE_RATES)
+
+
+def test_gold_stream_across_restart_matches_batch_merge_of_the_replies(spark, scratch):
+    spec = RAW_TABLES["gold_prices"]
+    tracked = upserts.tracked_spec(spec).name
+    source = data_dir("odd")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    store = TableStore(spark, os.path.join(scratch, "store"),
+                       {tracked: table_path(source, "gold_prices")})
+    checkpoint = os.path.join(scratch, "checkpoint")
+    _land(source, landing, "gold_responses", 0, 2)
+    upserts.run_stream_upsert(spark, landing, store, "gold_prices", checkpoint)
+    _land(source, landing, "gold_responses", 1, 2)
+    streamed = upserts.run_stream_upsert(spark, landing, store, "gold_prices", checkpoint)
+
+    no_csv = read_table(spark, source, "gold_csv_lines").filter(F.lit(False))
+    batch = loads.upsert_gold(read_table(spark, source, "gold_prices"), no_csv,
+                              read_table(spark, source, "gold_responses"))
+    assert _rows(streamed, spec) == _rows(batch, spec)
