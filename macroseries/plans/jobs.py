@@ -252,10 +252,12 @@ def run_initial_backfill(spark: SparkSession, source_dir: str, store: TableStore
                          end: dt.date = loads.RUN_DATE - dt.timedelta(days=1),
                          run_date: dt.date = loads.RUN_DATE,
                          loaded_at: dt.datetime = loads.LOAD_TIME) -> DataFrame:
-    """The five history loads in order on ``store``; returns ``(tbl, n)``.
+    """The five history loads on ``store``; returns ``(tbl, n)`` in load order.
 
-    Each step reads the version the previous one wrote, so a re-run after a
-    stop starts from written tables and reaches the same result.
+    Each load reads its table's current version and writes the next, so a
+    re-run after a stop starts from written tables and reaches the same
+    result. The loads write different tables and read none of each other's,
+    so they run side by side.
     """
     fx, ix, lines, ind = _read(spark, source_dir, "fx_responses", "index_responses",
                                "gold_csv_lines", "indicator_responses")
@@ -266,10 +268,9 @@ def run_initial_backfill(spark: SparkSession, source_dir: str, store: TableStore
         ("inflation", lambda t: loads.load_inflation(t, ind, run_date, loaded_at)),
         ("interest_rates", lambda t: loads.load_deposit_rates(t, ind, run_date, loaded_at)),
     ]
-    counts = []
-    for table, step in steps:
-        written = store.publish(table, step(store.read(table)))
-        counts.append((table, written.count()))
+    written = store.publish_all({table: (lambda t=table, s=step: s(store.read(t)))
+                                 for table, step in steps})
+    counts = [(table, written[table].count()) for table, _ in steps]
     return spark.createDataFrame(counts, "tbl string, n bigint")
 
 
@@ -286,7 +287,8 @@ def run_refresh_marts(spark: SparkSession, raw: dict[str, DataFrame],
                       store: TableStore) -> DataFrame:
     """Rebuild and publish all nine marts; returns ``(mart, row_count)``."""
     built = marts.build_marts(raw)
-    counts = [(name, store.publish(name, df).count()) for name, df in built.items()]
+    written = store.publish_all({name: (lambda df=df: df) for name, df in built.items()})
+    counts = [(name, written[name].count()) for name in built]
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 
 
@@ -313,11 +315,12 @@ def run_daily(spark: SparkSession, source_dir: str, store: TableStore,
         ("inflation", lambda t: loads.load_inflation(t, ind, run_date, loaded_at)),
         ("interest_rates", lambda t: loads.load_deposit_rates(t, ind, run_date, loaded_at)),
     ]
-    raw = {}
-    for table, step in steps:
-        raw[table] = store.publish(table, step(store.read(table)))
+    # The five loads write different tables, and so do the nine marts.
+    raw = store.publish_all({table: (lambda t=table, s=step: s(store.read(t)))
+                             for table, step in steps})
     raw["markets"] = read_table(spark, source_dir, "markets")
-    built = {name: store.publish(name, df) for name, df in marts.build_marts(raw).items()}
+    built = store.publish_all({name: (lambda df=df: df)
+                               for name, df in marts.build_marts(raw).items()})
     report = quality.quality_report(quality.all_models(raw, built))
     return store.publish("quality_report", report)
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,3 +102,21 @@ class TableStore:
         location = f"{self.root}/{name}/v{number:06d}"
         df.write.mode("errorifexists").parquet(location)
         return self.read(name, declared)
+
+    def publish_all(self, builds: dict[str, Callable[[], DataFrame]],
+                    declared: bool = True) -> dict[str, DataFrame]:
+        """Build and publish independent tables at the same time.
+
+        Each entry's DataFrame is built and written from its own thread, so
+        its Spark jobs run beside the others' and small stages overlap
+        instead of queueing. The tables must not read each other. Returns
+        the written tables by name. If a write fails, its error is raised
+        after every other write has ended; the tables written by then are
+        committed versions.
+        """
+        if not builds:
+            return {}
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            futures = {name: pool.submit(lambda n=name, b=build: self.publish(n, b(), declared))
+                       for name, build in builds.items()}
+        return {name: future.result() for name, future in futures.items()}
