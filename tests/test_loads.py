@@ -100,6 +100,18 @@ def test_failed_write_leaves_the_table_unchanged(spark, scratch):
     assert len(store.versions("exchange_rates")) == 2
 
 
+def test_publish_all_commits_the_good_tables_and_raises_the_failure(spark, scratch):
+    store = TableStore(spark, f"{scratch}/wh")
+    good = _target(spark)
+    bad = good.withColumn("rate", F.raise_error(F.lit("boom")).cast("decimal(18,6)"))
+    with pytest.raises(Exception, match="boom"):
+        store.publish_all({"exchange_rates": lambda: good, "other_rates": lambda: bad})
+    assert store.versions("exchange_rates") == [1]
+    assert store.versions("other_rates") == []
+    written = store.publish_all({"exchange_rates": lambda: good, "other_rates": lambda: good})
+    assert {n: df.count() for n, df in written.items()} == {"exchange_rates": 3, "other_rates": 3}
+
+
 def test_gold_reply_beats_csv_and_replaces_source(spark):
     target = spark.createDataFrame(
         [(5, D(2025, 12, 1), Decimal("1400.00"), "manual", OLD)],
