@@ -30,7 +30,9 @@ WORD_CLASSES, ENDING_CLASSES = 32, 31
 CLASSES = WORD_CLASSES + ENDING_CLASSES + 1
 BUCKET_BITS = 12
 ORDERS = 3
-HOT_WORDS = 1 << 17
+# Words that make up at least one part in so many of the corpus are sent to the
+# tasks, so there can be no more of them than this.
+HOT_WORDS = 1 << 20
 STEP = 1 << 13
 
 
@@ -72,8 +74,8 @@ class Tokens:
         two = np.concatenate([[np.uint64(0)], one[:-1]])
         two[first] = 0
         mixed = [one, two ^ np.uint64(0x9E3779B97F4A7C15), one * np.uint64(31) + two]
-        return np.stack([(m * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
-                         + (i << BUCKET_BITS) for i, m in enumerate(mixed)])
+        return np.stack([(m * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
+                         + np.uint16(i << BUCKET_BITS) for i, m in enumerate(mixed)])
 
 
 @dataclass(frozen=True)
@@ -114,22 +116,27 @@ def _softmax(bias: np.ndarray, weights: np.ndarray, features: np.ndarray) -> np.
         logits += weights[rows]
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
-    return logits / logits.sum(axis=1, keepdims=True)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
 
 
 def _follow_gradient(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, bias: np.ndarray,
                      features: np.ndarray, target: np.ndarray, rate: float) -> None:
-    """One step over some tokens, with a rate of its own for each weight row."""
+    """One step over some tokens, with a rate of its own for each weight row.
+
+    Rows are 16-bit numbers, which numpy sorts by radix.
+    """
     gradient = _softmax(bias, weights, features)
     gradient[np.arange(len(target)), target] -= 1
     for rows in features:
         order = np.argsort(rows, kind="stable")
         ordered = rows[order]
-        first = np.flatnonzero(np.diff(ordered, prepend=-1))
+        first = np.flatnonzero(np.diff(ordered.astype(np.int32), prepend=-1))
         total = np.add.reduceat(gradient[order], first, axis=0)
         rows = ordered[first]
         squares[rows] += np.einsum("nk,nk->n", total, total)
-        weights[rows] -= rate * total / np.sqrt(squares[rows, None] + 1e-6)
+        total *= (rate / np.sqrt(squares[rows] + 1e-6))[:, None]
+        weights[rows] -= total
         seen[rows] += np.diff(first, append=len(ordered))
 
 
@@ -192,8 +199,8 @@ def train(docs: DataFrame, training: str, text: str = "text", rate: float = 0.3)
                .groupBy("row").agg(*mean).toPandas())
     weights = np.zeros((ORDERS << BUCKET_BITS, CLASSES), dtype=np.float32)
     weights[learned["row"].to_numpy(dtype=int)] = learned.drop(columns="row").to_numpy(dtype=np.float32)
-    hot = (counts.orderBy(F.desc("n_all"), "word").limit(HOT_WORDS).select("word", "n")
-           .toPandas().sort_values("word"))
+    every = counts.agg(F.sum("n_all")).first()[0] or 0
+    hot = counts.where(F.col("n_all") * HOT_WORDS >= every).select("word", "n").toPandas().sort_values("word")
     return MaxentModel(int(total.sum()), int(distinct.sum()), counts.select("word", "n"),
                        hot["word"].to_numpy(dtype=np.int64), hot["n"].to_numpy(dtype=np.int64),
                        classes, total + distinct + 1, bias, weights)
