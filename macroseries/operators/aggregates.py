@@ -1,6 +1,6 @@
 """Grouped aggregations over series.
 
-All are hash aggregations with a partial (map-side) step, so a key that
+All have a partial (map-side) step, so a key that
 holds a large share of the rows is reduced on every mapper before the
 shuffle.
 """
@@ -20,11 +20,12 @@ def period_average(df: DataFrame, date: str, value: str, period: str = "month",
                    period_name: str = "month") -> DataFrame:
     """Mean of the observed values per series and period, with the count.
 
-    Observed rows only: no gap filling and no weighting. The mean of a
-    decimal column is computed exactly in decimal and returned as a double.
+    Observed rows only: no gap filling and no weighting. The mean is
+    the exact decimal sum divided by the count as a double, since the mean of a
+    decimal column would be rounded to a few more places than its values.
     """
     return (df.groupBy(*keys, period_start(date, period).alias(period_name))
-            .agg(F.avg(value).cast("double").alias(name), F.count(F.lit(1)).alias("n_obs")))
+            .agg((F.sum(value).cast("double") / F.count(value)).alias(name), F.count(F.lit(1)).alias("n_obs")))
 
 
 def period_last(df: DataFrame, date: str, value: str, period: str = "year",

@@ -85,7 +85,8 @@ def check_unique_combination(spark, source_dir, table="fx_responses",
 
 def quality_report(spark, source_dir):
     """Every declared check over the staging views and the nine marts."""
-    return quality.quality_report(quality.all_models(_raw(spark, source_dir)))
+    raw = _raw(spark, source_dir)
+    return quality.quality_report(quality.all_models(raw), raw["markets"])
 
 
 def row_counts(spark, source_dir):
@@ -321,7 +322,7 @@ def run_daily(spark: SparkSession, source_dir: str, store: TableStore,
     raw["markets"] = read_table(spark, source_dir, "markets")
     built = store.publish_all({name: (lambda df=df: df)
                                for name, df in marts.build_marts(raw).items()})
-    report = quality.quality_report(quality.all_models(raw, built))
+    report = quality.quality_report(quality.all_models(raw, built), raw["markets"])
     return store.publish("quality_report", report)
 
 

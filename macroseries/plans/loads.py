@@ -35,7 +35,7 @@ def latest_delivery() -> Column:
 def _merge(target: DataFrame, rows: DataFrame, spec, loaded_at: dt.datetime,
            priority: Column, id_group=None) -> DataFrame:
     batch = conform(rows, spec, loaded_at,
-                    keep=("response_id", "fetched_at", "file_name", "line_no"))
+                    keep=("response_id", "fetched_at", "file_name", "line_no", "pos"))
     winners = latest_per_key(batch, spec.key, priority)
     return upsert(target, winners, spec, F.col("loaded_at"), id_group)
 
@@ -56,9 +56,13 @@ def conform_fx(responses: DataFrame, loaded_at: dt.datetime = LOAD_TIME) -> Data
 
 def upsert_fx(target: DataFrame, responses: DataFrame,
               loaded_at: dt.datetime = LOAD_TIME) -> DataFrame:
-    """Merge every parsed FX reply, daily and range, into exchange_rates."""
-    return _merge(target, fx_batch_rows(responses), EXCHANGE_RATES, loaded_at,
-                  latest_delivery())
+    """Merge every parsed FX reply, daily and range, into exchange_rates.
+
+    Choosing the winner of each key also settles copies of a delivery, so the
+    elements need no step of their own for that.
+    """
+    return _merge(target, replies.fx_elements(responses), EXCHANGE_RATES, loaded_at,
+                  F.struct("fetched_at", "response_id", "pos"))
 
 
 def load_daily_fx(target: DataFrame, responses: DataFrame, run_date: dt.date = RUN_DATE,
@@ -145,18 +149,19 @@ def upsert_gold(target: DataFrame, lines: DataFrame, responses: DataFrame,
                 loaded_at: dt.datetime = LOAD_TIME) -> DataFrame:
     """Merge the CSV history and the gold replies; a reply beats any CSV row.
 
+    Among CSV rows of one date the larger line number wins, then the later file.
     Sources change on a match, unlike the other tables.
     """
     csv = _gold_csv_rows(lines).select(
         "price_date", "close_usd", "source",
         F.struct(F.lit(0).alias("kind"), F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
-                 F.lit(None).cast("bigint").alias("response_id"), "file_name", "line_no")
+                 F.lit(None).cast("bigint").alias("response_id"), "line_no", "file_name")
         .alias("_rank"))
     api = replies.gold_from_json(responses).select(
         "price_date", "close_usd", "source",
         F.struct(F.lit(1).alias("kind"), "fetched_at", "response_id",
-                 F.lit(None).cast("string").alias("file_name"),
-                 F.lit(None).cast("int").alias("line_no")).alias("_rank"))
+                 F.lit(None).cast("int").alias("line_no"),
+                 F.lit(None).cast("string").alias("file_name")).alias("_rank"))
     rows = csv.unionByName(api)
     batch = conform(rows, GOLD_PRICES, loaded_at, keep=("_rank",))
     winners = latest_per_key(batch, GOLD_PRICES.key, F.col("_rank"))

@@ -58,11 +58,11 @@ def fx_history(fx: DataFrame, keys: tuple[str, ...] = PAIR) -> DataFrame:
     missing month shifts the comparison.
     """
     monthly = (fx.groupBy(*keys, F.trunc("rate_date", "month").alias("month"))
-               .agg(F.avg("rate").alias("_mean")))
+               .agg(F.avg("rate").alias("_shown"), (F.sum("rate").cast("double") / F.count("rate")).alias("_mean")))
     prev = F.lag("_mean", 12).over(Window.partitionBy(*keys).orderBy("month"))
     return monthly.select(
         *keys, "month",
-        round_to(F.col("_mean"), 2).alias("avg_monthly_rate"),
+        round_to(F.col("_shown"), 2).alias("avg_monthly_rate"),
         round_to(pct_change(F.col("_mean"), prev), 2).alias("yoy_change_pct"))
 
 

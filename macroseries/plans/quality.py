@@ -11,7 +11,7 @@ series.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +33,12 @@ def _not_null(*cols: str) -> list[Check]:
     return [Check("not_null", (c,)) for c in cols]
 
 
-BASES = ("USD", "GBP", "EUR")
+# Stands for the currencies of the configured markets, which a run looks up.
+MARKET_CURRENCIES = ("market currencies",)
 
 MODEL_CHECKS: dict[str, list[Check]] = {
     "stg_exchange_rates": [*_not_null("id", "rate", "rate_date"), Check("unique", ("id",)),
-                           Check("accepted_values", ("base_currency",), BASES)],
+                           Check("accepted_values", ("base_currency",), MARKET_CURRENCIES)],
     "stg_gold_prices": [*_not_null("id", "gold_close_usd"), Check("unique", ("id",)),
                         Check("accepted_values", ("source",), ("stooq", "goldapi"))],
     "stg_inflation": [*_not_null("id", "inflation_rate_pct"), Check("unique", ("id",))],
@@ -48,7 +49,7 @@ MODEL_CHECKS: dict[str, list[Check]] = {
                                     "real_value_of_1m_naira"),
                          Check("unique", ("country", "year"))],
     "fx_history": [*_not_null("month", "base_currency", "avg_monthly_rate"),
-                   Check("accepted_values", ("base_currency",), BASES)],
+                   Check("accepted_values", ("base_currency",), MARKET_CURRENCIES)],
     "real_savings_return": [*_not_null("year", "inflation_rate_pct", "deposit_rate_pct",
                                        "approx_real_return_pct", "fisher_real_return_pct",
                                        "real_return_flag"),
@@ -143,15 +144,19 @@ def check_model(model: str, df: DataFrame, checks: list[Check]) -> list[DataFram
     return parts
 
 
-def quality_report(models: dict[str, DataFrame]) -> DataFrame:
+def quality_report(models: dict[str, DataFrame], markets: DataFrame) -> DataFrame:
     """Run every declared check on the given models; one row per check.
 
+    Currency codes are accepted if a row of ``markets`` has them.
+
     ``failures`` counts failing rows (for uniqueness, repeated values) and
     ``passed`` is true when there are none.
     """
+    known = tuple(r["currency"] for r in markets.select("currency").dropna().distinct().collect())
     parts = []
     for model, checks in MODEL_CHECKS.items():
         if model in models:
+            checks = [replace(c, values=known) if c.values == MARKET_CURRENCIES else c for c in checks]
             parts.extend(check_model(model, models[model], checks))
     report = parts[0]
     for part in parts[1:]:

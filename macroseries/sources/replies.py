@@ -1,8 +1,8 @@
 """Parsers of landed provider replies.
 
 Each landed row holds the reply ``body`` as text plus the parameters of
-the request that produced it. The parsers turn bodies into typed rows with
-``from_json`` and ``explode``; all of them are narrow (map-only) apart
+the request that produced it. The parsers turn bodies into typed rows
+and accept only text that is one whole JSON value; all of them are narrow (map-only) apart
 from the final de-duplication of repeated deliveries, which is a partial
 (map-side combined) aggregation on the reply id, so a reply delivered many
 times costs one row per map task before the shuffle.
@@ -23,10 +23,6 @@ from macroseries.schemas import ANNUAL_PCT, FX_RATE, GOLD_CLOSE, INDEX_LEVEL
 # Wide decimal used while parsing: 20 integer and 18 fractional digits.
 WIDE = T.DecimalType(38, 18)
 
-_FX_ELEMENT = T.StructType([
-    T.StructField("date", T.StringType()),
-    T.StructField("rate", WIDE),
-])
 _INDEX_BODY = T.StructType([
     T.StructField("success", T.BooleanType()),
     T.StructField("history", T.ArrayType(T.StructType([
@@ -46,17 +42,33 @@ _INDICATOR_RECORD = T.StructType([
 ])
 
 
-def _opens_array(text: Column) -> Column:
-    # Text whose first non-blank character is '[' may be an array. from_json
-    # turns a malformed or truncated array into null, which callers drop, but
-    # it would read a lone object as a one-element array, so objects are
-    # excluded here without parsing the text a second time.
-    return F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("["))
+def _elements(text: Column) -> Column:
+    """Elements of a text that is one whole JSON array; null for any other text.
+
+    A parser stops at the end of the first value. Inside brackets, text after
+    that value makes the whole invalid or adds a second element.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    # Inside a function over a one-element array the text is parsed only once.
+    return F.get(F.transform(F.array(whole), lambda w: F.when(
+        F.try_variant_get(w, "$[1]", "variant").isNull(), F.try_variant_get(w, "$[0]", "array<variant>"))), F.lit(0))
 
 
 def _is_json_object(text: Column) -> Column:
-    # json_object_keys is null unless the text is a well-formed JSON object.
-    return F.json_object_keys(text).isNotNull()
+    # The keys are those of the first value; in brackets it must also be the last.
+    return F.json_object_keys(text).isNotNull() & (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+
+
+def _number(value: Column, path: str) -> Column:
+    """A JSON number as a decimal; null for anything else, quoted numbers too.
+
+    A number too large for the decimal raises an error, as it must not vanish.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.coalesce(
+        F.try_variant_get(value, path, WIDE.simpleString()),
+        F.raise_error(F.concat(F.lit("number out of range: "), F.try_variant_get(value, path, "string")))))
 
 
 def _iso_date(text: Column) -> Column:
@@ -78,40 +90,44 @@ def _latest_per(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
 
 # ----------------------------------------------------------------- FX replies
 
-def fx_daily_rows(responses: DataFrame) -> DataFrame:
-    """Single-day FX replies as rows with the rate still at full precision."""
-    first = F.try_element_at(F.from_json("body", T.ArrayType(_FX_ELEMENT)), F.lit(1))
-    rows = (responses
-            .filter(F.col("req_date").isNotNull() & _opens_array(F.col("body")))
+def fx_elements(responses: DataFrame) -> DataFrame:
+    """One row per usable element of every FX reply, rate at full precision.
+
+    A single-day reply counts with its first element and the day asked for, a
+    range reply with every element and that element's date. Repeated deliveries
+    stay repeated; ``pos`` is the element's place in its reply.
+    """
+    wanted = F.when(F.col("req_date").isNotNull(), 1).otherwise(2**31 - 1)
+    chosen = F.slice(_elements(F.col("body")), F.lit(1), wanted)
+    return (responses
+            .filter(F.col("req_date").isNotNull() | F.col("req_from").isNotNull())
+            .select("response_id", "base", "quote", "req_date", "fetched_at",
+                    F.posexplode(chosen).alias("pos", "el"))
             .select("response_id",
                     F.col("base").alias("base_currency"),
                     F.col("quote").alias("target_currency"),
-                    F.col("req_date").alias("rate_date"),
-                    first["rate"].alias("rate"),
-                    "fetched_at")
-            .filter(F.col("rate").isNotNull()))
-    # Copies of one delivery share the response id and carry equal content.
-    return rows.dropDuplicates(["response_id"])
+                    F.coalesce("req_date", _iso_date(F.try_variant_get("el", "$.date", "string"))).alias("rate_date"),
+                    _number(F.col("el"), "$.rate").alias("rate"),
+                    "fetched_at", "pos")
+            .filter(F.col("rate").isNotNull() & F.col("rate_date").isNotNull()))
+
+
+def fx_rows(responses: DataFrame) -> DataFrame:
+    """Daily and range FX replies together, each delivery counted once.
+
+    A date repeated inside one body keeps its last element.
+    """
+    return _latest_per(fx_elements(responses), ["response_id", "rate_date"], F.col("pos")).drop("pos")
+
+
+def fx_daily_rows(responses: DataFrame) -> DataFrame:
+    """Single-day FX replies as rows with the rate still at full precision."""
+    return fx_rows(responses.filter(F.col("req_date").isNotNull()))
 
 
 def fx_series_rows(responses: DataFrame) -> DataFrame:
     """FX range replies, one row per element, rate at full precision."""
-    exploded = (responses
-                .filter(F.col("req_from").isNotNull() & _opens_array(F.col("body")))
-                .select("response_id", "base", "quote", "fetched_at",
-                        F.posexplode(F.from_json("body", T.ArrayType(_FX_ELEMENT)))
-                        .alias("pos", "el")))
-    rows = (exploded
-            .select("response_id",
-                    F.col("base").alias("base_currency"),
-                    F.col("quote").alias("target_currency"),
-                    _iso_date(F.col("el.date")).alias("rate_date"),
-                    F.col("el.rate").alias("rate"),
-                    "fetched_at", "pos")
-            .filter(F.col("rate").isNotNull() & F.col("rate_date").isNotNull()))
-    # A copied delivery repeats every element; a date repeated inside one
-    # body keeps its last element.
-    return _latest_per(rows, ["response_id", "rate_date"], F.col("pos")).drop("pos")
+    return fx_rows(responses.filter(F.col("req_date").isNull() & F.col("req_from").isNotNull()))
 
 
 def fx_daily_from_json(responses: DataFrame) -> DataFrame:
@@ -133,11 +149,6 @@ def fx_series_from_json(responses: DataFrame) -> DataFrame:
                        F.col("rate").cast(FX_RATE).alias("rate"), "fetched_at")
 
 
-def fx_rows(responses: DataFrame) -> DataFrame:
-    """Daily and range FX replies together, rate at full precision."""
-    return fx_daily_rows(responses).unionByName(fx_series_rows(responses))
-
-
 # --------------------------------------------------------------- gold replies
 
 def gold_from_json(responses: DataFrame) -> DataFrame:
@@ -154,7 +165,7 @@ def gold_from_json(responses: DataFrame) -> DataFrame:
                        F.nullif(body["close"], F.lit(0)),
                        body["price"])
     rows = (responses
-            .filter(keys.isNotNull() & ~F.array_contains(keys, "error"))
+            .filter(_is_json_object(F.col("body")) & ~F.array_contains(keys, "error"))
             .select("response_id",
                     F.col("req_date").alias("price_date"),
                     price.cast(GOLD_CLOSE).alias("close_usd"),
@@ -164,29 +175,37 @@ def gold_from_json(responses: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["response_id"])
 
 
+def _csv_fields(line: Column) -> Column:
+    """Fields of a CSV line, split at commas outside quotes and unquoted."""
+    fields = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    return F.transform(fields, lambda f: F.replace(
+        F.regexp_replace(F.trim(f), r'^"([\s\S]*)"$', "$1"), F.lit('""'), F.lit('"')))
+
+
 def gold_from_csv(lines: DataFrame) -> DataFrame:
     """Parse a landed price-history CSV, one file per ``file_name``.
 
     Line 1 of each file is the header; ``Date`` and ``Close`` are found by
-    name, so column order does not matter. Blank lines and lines missing
-    either field are dropped.
+    name, so column order does not matter, and a header without them is an
+    error. Fields may be quoted. Blank lines and lines missing either field are
+    dropped.
     """
     lines = lines.dropDuplicates(["file_name", "line_no"])
+    names = _csv_fields(F.col("line"))
+    complete = F.array_contains(names, "Date") & F.array_contains(names, "Close")
     header = (lines.filter(F.col("line_no") == 1)
-              .select("file_name",
-                      F.transform(F.split("line", ","), lambda c: F.trim(c)).alias("names")))
+              .select("file_name", F.when(~complete, F.raise_error(F.concat(
+                  F.lit("no Date or Close in the header of "), "file_name"))).otherwise(names).alias("names")))
     # The header table has one row per file; adaptive execution broadcasts
     # it when its measured size is small and shuffles otherwise.
     data = (lines.filter((F.col("line_no") > 1) & (F.trim("line") != ""))
             .join(header, "file_name"))
-    date_pos = F.array_position("names", "Date")
-    close_pos = F.array_position("names", "Close")
-    fields = F.split("line", ",", -1)
+    fields = _csv_fields(F.col("line"))
 
-    def field(pos: Column) -> Column:
-        return F.when(pos > 0, F.trim(F.try_element_at(fields, pos.cast("int"))))
+    def field(name: str) -> Column:
+        return F.trim(F.try_element_at(fields, F.array_position("names", name).cast("int")))
 
-    date_txt, close_txt = field(date_pos), field(close_pos)
+    date_txt, close_txt = field("Date"), field("Close")
     return (data
             .filter((F.length(date_txt) > 0) & (F.length(close_txt) > 0))
             .select("file_name", "line_no",
@@ -235,9 +254,9 @@ def indicator_rows(responses: DataFrame, indicator: str) -> DataFrame:
     records = F.get_json_object("body", "$[1]")
     exploded = (responses
                 .filter((F.col("indicator") == indicator)
-                        & (F.json_array_length("body") >= 2))
+                        & _elements(F.col("body")).isNotNull() & (F.json_array_length("body") >= 2))
                 .withColumn("_records", records)
-                .filter(_opens_array(F.col("_records")))
+                .filter(_elements(F.col("_records")).isNotNull())
                 .select("response_id", "fetched_at",
                         F.posexplode(F.from_json("_records", T.ArrayType(_INDICATOR_RECORD)))
                         .alias("pos", "rec")))

@@ -127,5 +127,5 @@ def test_gold_reply_beats_csv_and_replaces_source(spark):
     out = loads.upsert_gold(target, lines, gold, L).orderBy("price_date").collect()
     assert [(r.id, r.price_date, r.close_usd, r.source) for r in out] == [
         (5, D(2025, 12, 1), Decimal("1410.50"), "goldapi"),
-        (6, D(2025, 12, 2), Decimal("1403.00"), "stooq"),   # later file wins
+        (6, D(2025, 12, 2), Decimal("1402.00"), "stooq"),   # larger line number wins
     ]

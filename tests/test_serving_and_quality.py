@@ -68,13 +68,26 @@ def test_each_check_catches_a_seeded_violation(spark):
     assert [tuple(r) for r in checks.check_unique_combination(df, ["id"]).collect()] == [(1, 2)]
 
 
+def _markets(spark):
+    return spark.createDataFrame([("USD",), ("NGN",)], "currency string")
+
+
+def test_only_currencies_of_a_market_are_accepted(spark):
+    rates = spark.createDataFrame(
+        [(1, "USD", "NGN", 1.0, dt.date(2026, 1, 1)), (2, "NGN", "USD", 1.0, dt.date(2026, 1, 1)),
+         (3, "XXX", "USD", 1.0, dt.date(2026, 1, 1))],
+        "id long, base_currency string, target_currency string, rate double, rate_date date")
+    report = quality.quality_report({"stg_exchange_rates": rates}, _markets(spark)).collect()
+    assert {r["check"]: r["failures"] for r in report if r["column"] == "base_currency"} == {"accepted_values": 1}
+
+
 def test_quality_report_flags_violations_in_a_model(spark):
     bad = spark.createDataFrame(
         [(1, 2020, None), (1, 2021, 2.0)],
         "id bigint, year int, inflation_rate_pct double").selectExpr(
         "id", "'NG' AS country", "year", "inflation_rate_pct", "current_timestamp() AS loaded_at")
     report = {(r.check, r.column): (r.failures, r.passed)
-              for r in quality.quality_report({"stg_inflation": bad}).collect()}
+              for r in quality.quality_report({"stg_inflation": bad}, _markets(spark)).collect()}
     assert report == {("not_null", "id"): (0, True),
                       ("not_null", "inflation_rate_pct"): (1, False),
                       ("unique", "id"): (1, False)}

@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
+from macroseries.plans import loads
 from macroseries.sources import replies
 
 D = dt.date
@@ -113,3 +116,33 @@ def test_index_replies_need_success_true(spark):
     out = replies.index_from_json(spark.createDataFrame(data, schema)).collect()
     assert [(r.response_id, r.index_date, r.asi_value) for r in out] == [
         (1, D(2026, 3, 2), Decimal("103418.23"))]
+
+
+def test_fx_bodies_must_be_one_whole_json_array(spark):
+    # The bodies are made up and partly broken on purpose.
+    day, span = D(2026, 6, 26), (D(2026, 6, 1), D(2026, 6, 26))
+    good = '{"date":"2026-06-25","rate":1.25}'
+    bodies = [f"[{good}] trailing", f'[{good}],"b":2', f"[{good}", good, '[{"date":"2026-06-25","rate":"1.41"}]',
+              f"[{good},7]", f"[7,{good}]", "[]", None]
+    daily = spark.createDataFrame([(i, "USD", "HIJ", day, None, None, b, T0) for i, b in enumerate(bodies)], FX_SCHEMA)
+    assert [r.response_id for r in replies.fx_daily_from_json(daily).collect()] == [5]
+    ranged = spark.createDataFrame([(i, "USD", "HIJ", None, *span, b, T0) for i, b in enumerate(bodies)], FX_SCHEMA)
+    assert sorted(r.response_id for r in replies.fx_series_from_json(ranged).collect()) == [5, 6]
+
+
+def test_a_rate_too_large_to_hold_fails_the_batch(spark):
+    for rate in ("1e21", "1e13", "123456789012345678901234567890123456789"):
+        body = f'[{{"date":"2026-06-25","rate":{rate}}}]'
+        df = spark.createDataFrame([(1, "USD", "HIJ", D(2026, 6, 26), None, None, body, T0)], FX_SCHEMA)
+        with pytest.raises(Exception):
+            loads.conform_fx(df).collect()
+
+
+def test_gold_csv_may_quote_headers_and_fields(spark):
+    lines = [("a", 1, '"Date","Note, long","Close"'), ("a", 2, '"2025-12-01","a ""b"", c","1401.5"'),
+             ("a", 3, '2025-12-02,,""')]
+    schema = "file_name string, line_no int, line string"
+    out = replies.gold_from_csv(spark.createDataFrame(lines, schema)).collect()
+    assert [(r.line_no, str(r.close_usd)) for r in out] == [(2, "1401.50")]
+    with pytest.raises(Exception, match="no Date or Close"):
+        replies.gold_from_csv(spark.createDataFrame([("b", 1, "Day,Close"), ("b", 2, "x,1")], schema)).collect()
