@@ -7,7 +7,9 @@ merges what the shards return. Equal vectors are one node, which carries as many
 of its ids as a result can need.
 
 Largest inner product is turned into nearest neighbour by one more dimension
-that gives all vectors of a shard the same norm.
+that gives all vectors of a shard the same norm. Tight clusters may have no links
+between them, so each walk also starts from the best of some nodes spread over
+the layer.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ DEGREE = 32
 # Each layer has this many times fewer nodes than the one below.
 LAYER_RATIO = 16
 BATCH = 512
+# Nodes spread over a layer, the best of which are further starts of a walk.
+STARTS = 256
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,13 @@ class Graph:
         found = (queries @ few.T).argmax(axis=1)[:, None]
         scores = np.zeros(found.shape)
         for layer in range(top, bottom - 1, -1):
-            found, scores = self._walk(queries, self.layers[layer], found[:, :4], width if layer == bottom else 4)
+            links = self.layers[layer]
+            spread = np.arange(0, len(links), max(1, len(links) // STARTS))
+            near = np.argpartition(-(queries @ self.points[spread].T), min(3, len(spread) - 1), axis=1)[:, :4]
+            near = spread[near]
+            near = np.where((near[:, :, None] == found[:, None, :4]).any(axis=2), -1, near)
+            starts = np.hstack([found[:, :4], near])
+            found, scores = self._walk(queries, links, starts, width if layer == bottom else starts.shape[1])
         return found, scores
 
     def _walk(self, queries: np.ndarray, links: np.ndarray, entries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +138,7 @@ def _link_back(points: np.ndarray, links: np.ndarray, nodes: np.ndarray) -> None
 
 
 def build_graph(points: np.ndarray) -> Graph:
-    """Graph over distinct points of equal norm, in random order.
+    """Graph over distinct points, given in the order in which they enter.
 
     Points enter in batches. Each looks for neighbours among those before it,
     by way of the finished layers above, and among its own batch.
@@ -187,7 +197,10 @@ def build_index(vectors: DataFrame, id_column: str, column: str, copies: int) ->
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         points = np.stack(rows["vector"].to_numpy())
+        # The longest vectors, which most searches end at, enter first and so
+        # are in the upper layers too. Equally long ones enter at random.
         order = np.random.default_rng(0).permutation(len(points))
+        order = order[np.argsort(-np.linalg.norm(points[order], axis=1), kind="stable")]
         points, ids = points[order], rows["ids"].to_numpy()[order]
         graph = build_graph(even_norms(points))
         return pd.DataFrame({

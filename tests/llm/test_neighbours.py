@@ -25,6 +25,24 @@ def test_recall_and_exact_scores(spark):
     assert copies == [i for i in range(5, 26) if i != 20]  # ties go to smaller ids
 
 
+def _graph_recall(vectors: np.ndarray) -> float:
+    points = vectors[np.argsort(-np.linalg.norm(vectors, axis=1))]
+    graph = neighbours.build_graph(neighbours.even_norms(points))
+    queries = points[::20]
+    found, _ = graph.search(np.pad(queries, ((0, 0), (0, 1))).astype(np.float32), 96)
+    best = np.argsort(-(queries @ points.T), axis=1)[:, :20]
+    return np.mean([len(set(b) & set(f[:20])) / 20 for b, f in zip(best, found)])
+
+
+def test_recall_with_uneven_lengths_and_tight_clusters():
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(3_000, 48))
+    uneven = vectors * np.exp(rng.uniform(0, np.log(15), size=(3_000, 1)))
+    centres = rng.normal(size=(20, 48)) * np.arange(1, 21)[:, None]
+    assert _graph_recall(uneven) > 0.9
+    assert _graph_recall(centres[rng.integers(0, 20, 3_000)] + 0.05 * vectors) > 0.9
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(empty, empty).count() == 0
