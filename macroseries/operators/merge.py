@@ -4,11 +4,10 @@ Parquet has no MERGE, so an upsert builds the whole next table version as
 a DataFrame: target rows updated from the batch plus batch rows for new
 keys. The batch is first reduced to one winner per key with a partial
 aggregation, which also absorbs hot keys (a series polled all day) before
-any shuffle, and is then checkpointed, so the joins below read it from
-shared storage instead of re-deriving it. The join against the target is an outer join from the target
-side, so adaptive execution can broadcast a small batch (a daily load)
-and scan the target without shuffling it, and falls back to a sort-merge
-join for a large batch (a backfill).
+any shuffle, and is then written, so the joins below read it from
+shared storage instead of re-deriving it. Its size is then known when the joins are planned: a small batch (a daily
+load) is broadcast and the target scanned without a shuffle, and a large
+one (a backfill) is joined by sorting both sides.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macroseries.schemas import TableSpec
-from macroseries.session import shared_dir
+from macroseries.session import materialise
 
 
 def _violation(message: str) -> Column:
@@ -143,10 +142,9 @@ def upsert(target: DataFrame, batch: DataFrame, spec: TableSpec, loaded_at: Colu
                      F.col("source").alias("_b_source"),
                      loaded_at.cast(spec.type_of("loaded_at")).alias("_b_loaded_at"),
                      F.lit(True).alias("_b_hit"))
-    # The batch feeds three joins and the id numbering; writing it once to
-    # the shared checkpoint folder keeps its parsing from running four times.
-    shared_dir(batch.sparkSession)
-    b = b.checkpoint(eager=True)
+    # The batch feeds three joins and the id numbering. Written once, it is
+    # parsed once, and a small one is broadcast instead of shuffling the target.
+    b = materialise(b, f"{spec.name}-batch")
     t = target.select(*spec.columns)
     hit = F.col("_b_hit").isNotNull()
 

@@ -649,6 +649,75 @@ ORDER BY index_date DESC LIMIT 1"""
 INDEX_HISTORY = """SELECT index_date, asi_value FROM share_index WHERE index_code = 'NG-ASI'
   AND index_date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30' ORDER BY index_date LIMIT 1000"""
 
+
+# ------------------------------------------------------------------- insights
+
+ASSET_OUTCOMES = f"""
+WITH days AS ({RETURNS_COMPARISON}), power AS ({PURCHASING_POWER}),
+entry AS (
+  SELECT country, date_trunc('month', price_date)::DATE AS entry_month, usd_ngn_rate::DOUBLE AS f0,
+         gold_close_usd::DOUBLE AS g0, asi_value::DOUBLE AS a0
+  FROM days QUALIFY row_number() OVER (PARTITION BY country, entry_month ORDER BY price_date) = 1),
+today AS (
+  SELECT country, usd_ngn_rate::DOUBLE AS f, gold_close_usd::DOUBLE AS g, asi_value::DOUBLE AS a
+  FROM days QUALIFY row_number() OVER (PARTITION BY country ORDER BY price_date DESC) = 1),
+worth AS (
+  SELECT country, entry_month,
+         1e6 * (SELECT cumulative_inflation_factor FROM power p
+                WHERE p.country = entry.country AND p.year = year(entry_month))
+             / (SELECT max_by(cumulative_inflation_factor, year) FROM power p WHERE p.country = entry.country)
+           AS cash_real_value,
+         1e6 * f / f0 AS usd_value, 1e6 * g * f / (g0 * f0) AS gold_value, 1e6 * a / a0 AS index_value
+  FROM entry JOIN today USING (country))
+SELECT * EXCLUDE (top), CASE WHEN 1e6 >= top THEN 'cash' WHEN usd_value >= top THEN 'usd'
+               WHEN gold_value >= top THEN 'gold' ELSE 'index' END AS best_asset
+FROM (SELECT *, greatest(1e6, usd_value, gold_value, index_value) * (1 - 1e-9) AS top FROM worth)
+"""
+
+YEARLY_ASSET_RANKING = f"""
+WITH years AS ({ANNUAL_SUMMARY}),
+pairs AS (
+  SELECT y.country, y.year, y.inflation_rate_pct::DOUBLE AS i, y.deposit_rate_pct::DOUBLE AS deposit,
+         y.year_end_usd_ngn::DOUBLE AS e, y.year_end_gold_usd::DOUBLE AS g, y.year_end_asi::DOUBLE AS x,
+         b.year_end_usd_ngn::DOUBLE AS e1, b.year_end_gold_usd::DOUBLE AS g1, b.year_end_asi::DOUBLE AS x1
+  FROM years y LEFT JOIN years b ON b.country = y.country AND b.year = y.year - 1),
+returns AS (
+  SELECT country, year, i, 'cash' AS asset, 0.0::DOUBLE AS r FROM pairs
+  UNION ALL SELECT country, year, i, 'deposit', deposit FROM pairs
+  UNION ALL SELECT country, year, i, 'usd', (e / e1 - 1) * 100 FROM pairs
+  UNION ALL SELECT country, year, i, 'gold', (g * e / (g1 * e1) - 1) * 100 FROM pairs
+  UNION ALL SELECT country, year, i, 'index', (x / x1 - 1) * 100 FROM pairs)
+SELECT country, year, asset, r AS nominal_return_pct, ((1 + r / 100) / (1 + i / 100) - 1) * 100 AS real_return_pct,
+       CASE WHEN r > i THEN 'positive_real_return' ELSE 'negative_real_return' END AS real_return_flag,
+       rank() OVER (PARTITION BY country, year ORDER BY r DESC) AS rank
+FROM returns WHERE i > -100 AND r IS NOT NULL
+"""
+
+REFETCH_FX = f"""
+WITH {FX_DAILY_ROWS},
+{FX_SERIES_ROWS},
+answered AS (
+  SELECT base_currency, target_currency, rate_date FROM fx_daily
+  UNION SELECT base_currency, target_currency, rate_date FROM fx_series),
+asked AS (
+  SELECT base, quote, req_date AS day, fetched_at FROM fx_responses WHERE req_date IS NOT NULL
+  UNION ALL
+  SELECT base, quote, unnest(generate_series(req_from, req_to, INTERVAL 1 DAY))::DATE, fetched_at FROM fx_responses
+  WHERE req_from IS NOT NULL AND req_to IS NOT NULL),
+open_days AS (
+  SELECT base, quote, day, max(fetched_at) AS fetched_at FROM asked
+  WHERE isodow(day) < 6 AND NOT EXISTS (
+    FROM answered WHERE base_currency = base AND target_currency = quote AND rate_date = day)
+  GROUP BY ALL),
+runs AS (
+  SELECT *, sum(CASE WHEN day - before <= CASE WHEN isodow(day) = 1 THEN 3 ELSE 1 END THEN 0 ELSE 1 END)
+         OVER (PARTITION BY base, quote ORDER BY day) AS run
+  FROM (SELECT *, lag(day) OVER (PARTITION BY base, quote ORDER BY day) AS before FROM open_days))
+SELECT base AS base_currency, quote AS target_currency, min(day) AS from_date, max(day) AS to_date,
+       count(*) AS days, max(fetched_at) AS last_fetched_at
+FROM runs GROUP BY base, quote, run
+"""
+
 ORACLES: dict[str, str] = {
     "check_not_null": CHECK_NOT_NULL,
     "check_unique": CHECK_UNIQUE,
@@ -732,4 +801,7 @@ ORACLES: dict[str, str] = {
     "ordered_page": ORDERED_PAGE,
     "daily_spine": DAILY_SPINE,
     "month_end_spine": MONTH_END_SPINE,
+    "asset_outcomes": ASSET_OUTCOMES,
+    "yearly_asset_ranking": YEARLY_ASSET_RANKING,
+    "refetch_fx": REFETCH_FX,
 }

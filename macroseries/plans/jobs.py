@@ -3,9 +3,11 @@
 Every function here takes ``(spark, source_dir, ...)``: ``source_dir``
 holds the warehouse and landed tables as ``<name>.parquet``. Jobs that
 change a table or build a mart write the result as a new version in a
-fresh ``TableStore`` under the session's shared folder (the given tables
-are its starting state and are never overwritten) and return the written
-table; read-only queries return a lazy DataFrame.
+``TableStore`` and return the written table; read-only queries return a
+lazy DataFrame. The given tables are never overwritten. Pass a ``store`` to
+work on tables that last from run to run. Without one, a load starts from the
+given tables in a fresh store, and marts are published in the lasting store of
+the source folder, both under the session's shared folder.
 
 Defaults of run dates, load times and query arguments are arguments like
 any other; a scheduler passes its own.
@@ -14,8 +16,11 @@ any other; a scheduler passes its own.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macroseries.operators import aggregates as agg_ops
 from macroseries.operators import calendar as cal_ops
@@ -23,8 +28,9 @@ from macroseries.operators import checks as check_ops
 from macroseries.operators import ordering as order_ops
 from macroseries.operators import staging
 from macroseries.operators import windows as win_ops
-from macroseries.plans import loads, marts, quality, serving
+from macroseries.plans import insights, loads, marts, quality, serving
 from macroseries.schemas import RAW_TABLES
+from macroseries.session import materialise, shared_dir
 from macroseries.sources import replies
 from macroseries.sources.tables import read_table, table_path
 from macroseries.store import TableStore
@@ -139,113 +145,127 @@ def conform_fx(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME):
 
 # ------------------------------------------------------------------ upserts
 
-def _publish(spark, source_dir, table: str, label: str, build) -> DataFrame:
-    store = _store(spark, source_dir, label, (table,))
+def _publish(spark, source_dir, table: str, label: str, build, store: TableStore | None) -> DataFrame:
+    """Write the next version of a table, in ``store`` or in one that starts from the source folder."""
+    store = store or _store(spark, source_dir, label, (table,))
     return store.publish(table, build(store.read(table)))
 
 
-def upsert_fx(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME):
+def upsert_fx(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME,
+              store: TableStore | None = None):
     """Every parsed FX reply merged into exchange_rates, written as a new version."""
     responses = read_table(spark, source_dir, "fx_responses")
     return _publish(spark, source_dir, "exchange_rates", "upsert_fx",
-                    lambda t: loads.upsert_fx(t, responses, loaded_at))
+                    lambda t: loads.upsert_fx(t, responses, loaded_at), store)
 
 
-def upsert_inflation(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME):
+def upsert_inflation(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME,
+                     store: TableStore | None = None):
     """Every parsed inflation record merged into inflation."""
     responses = read_table(spark, source_dir, "indicator_responses")
     return _publish(spark, source_dir, "inflation", "upsert_inflation",
-                    lambda t: loads.upsert_inflation(t, responses, loaded_at))
+                    lambda t: loads.upsert_inflation(t, responses, loaded_at), store)
 
 
-def upsert_interest_rates(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME):
+def upsert_interest_rates(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME,
+                          store: TableStore | None = None):
     """Every parsed deposit-rate record merged into interest_rates."""
     responses = read_table(spark, source_dir, "indicator_responses")
     return _publish(spark, source_dir, "interest_rates", "upsert_interest_rates",
-                    lambda t: loads.upsert_interest_rates(t, responses, loaded_at))
+                    lambda t: loads.upsert_interest_rates(t, responses, loaded_at), store)
 
 
-def upsert_index(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME):
+def upsert_index(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME,
+                 store: TableStore | None = None):
     """Every parsed index reply merged into share_index."""
     responses = read_table(spark, source_dir, "index_responses")
     return _publish(spark, source_dir, "share_index", "upsert_index",
-                    lambda t: loads.upsert_index(t, responses, loaded_at))
+                    lambda t: loads.upsert_index(t, responses, loaded_at), store)
 
 
-def upsert_gold(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME):
+def upsert_gold(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME,
+                store: TableStore | None = None):
     """The gold CSV and gold replies merged into gold_prices."""
     lines, responses = _read(spark, source_dir, "gold_csv_lines", "gold_responses")
     return _publish(spark, source_dir, "gold_prices", "upsert_gold",
-                    lambda t: loads.upsert_gold(t, lines, responses, loaded_at))
+                    lambda t: loads.upsert_gold(t, lines, responses, loaded_at), store)
 
 
 # -------------------------------------------------------------------- loads
 
 def load_daily_fx(spark, source_dir, run_date: dt.date = loads.RUN_DATE, days_back: int = 1,
-                  loaded_at: dt.datetime = loads.LOAD_TIME):
+                  loaded_at: dt.datetime = loads.LOAD_TIME,
+                  store: TableStore | None = None):
     """The day-before FX replies upserted into exchange_rates."""
     responses = read_table(spark, source_dir, "fx_responses")
     return _publish(spark, source_dir, "exchange_rates", "load_daily_fx",
-                    lambda t: loads.load_daily_fx(t, responses, run_date, days_back, loaded_at))
+                    lambda t: loads.load_daily_fx(t, responses, run_date, days_back, loaded_at), store)
 
 
 def backfill_fx(spark, source_dir, start: dt.date = loads.HISTORY_START,
                 end: dt.date = loads.RUN_DATE - dt.timedelta(days=1),
-                loaded_at: dt.datetime = loads.LOAD_TIME):
+                loaded_at: dt.datetime = loads.LOAD_TIME,
+                store: TableStore | None = None):
     """Range replies between two dates upserted into exchange_rates."""
     responses = read_table(spark, source_dir, "fx_responses")
     return _publish(spark, source_dir, "exchange_rates", "backfill_fx",
-                    lambda t: loads.backfill_fx(t, responses, start, end, loaded_at))
+                    lambda t: loads.backfill_fx(t, responses, start, end, loaded_at), store)
 
 
-def load_gold_csv(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME):
+def load_gold_csv(spark, source_dir, loaded_at: dt.datetime = loads.LOAD_TIME,
+                  store: TableStore | None = None):
     """The landed gold CSV upserted into gold_prices."""
     lines = read_table(spark, source_dir, "gold_csv_lines")
     return _publish(spark, source_dir, "gold_prices", "load_gold_csv",
-                    lambda t: loads.load_gold_csv(t, lines, loaded_at))
+                    lambda t: loads.load_gold_csv(t, lines, loaded_at), store)
 
 
 def load_daily_gold(spark, source_dir, run_date: dt.date = loads.RUN_DATE, days_back: int = 1,
-                    loaded_at: dt.datetime = loads.LOAD_TIME):
+                    loaded_at: dt.datetime = loads.LOAD_TIME,
+                    store: TableStore | None = None):
     """The day-before gold reply upserted into gold_prices."""
     responses = read_table(spark, source_dir, "gold_responses")
     return _publish(spark, source_dir, "gold_prices", "load_daily_gold",
                     lambda t: loads.load_daily_gold(t, responses, run_date, days_back,
-                                                    loaded_at))
+                                                    loaded_at), store)
 
 
 def load_inflation(spark, source_dir, run_date: dt.date = loads.RUN_DATE,
-                   loaded_at: dt.datetime = loads.LOAD_TIME):
+                   loaded_at: dt.datetime = loads.LOAD_TIME,
+                   store: TableStore | None = None):
     """Every inflation page from 2020 to the run year upserted into inflation."""
     responses = read_table(spark, source_dir, "indicator_responses")
     return _publish(spark, source_dir, "inflation", "load_inflation",
-                    lambda t: loads.load_inflation(t, responses, run_date, loaded_at))
+                    lambda t: loads.load_inflation(t, responses, run_date, loaded_at), store)
 
 
 def load_deposit_rates(spark, source_dir, run_date: dt.date = loads.RUN_DATE,
-                       loaded_at: dt.datetime = loads.LOAD_TIME):
+                       loaded_at: dt.datetime = loads.LOAD_TIME,
+                       store: TableStore | None = None):
     """Every deposit-rate page from 2020 to the run year upserted into interest_rates."""
     responses = read_table(spark, source_dir, "indicator_responses")
     return _publish(spark, source_dir, "interest_rates", "load_deposit_rates",
-                    lambda t: loads.load_deposit_rates(t, responses, run_date, loaded_at))
+                    lambda t: loads.load_deposit_rates(t, responses, run_date, loaded_at), store)
 
 
 def load_daily_index(spark, source_dir, run_date: dt.date = loads.RUN_DATE, days_back: int = 1,
-                     loaded_at: dt.datetime = loads.LOAD_TIME):
+                     loaded_at: dt.datetime = loads.LOAD_TIME,
+                     store: TableStore | None = None):
     """The day-before index replies upserted into share_index."""
     responses = read_table(spark, source_dir, "index_responses")
     return _publish(spark, source_dir, "share_index", "load_daily_index",
                     lambda t: loads.load_daily_index(t, responses, run_date, days_back,
-                                                     loaded_at))
+                                                     loaded_at), store)
 
 
 def backfill_index(spark, source_dir, start: dt.date = loads.HISTORY_START,
                    end: dt.date = loads.RUN_DATE - dt.timedelta(days=1),
-                   loaded_at: dt.datetime = loads.LOAD_TIME):
+                   loaded_at: dt.datetime = loads.LOAD_TIME,
+                   store: TableStore | None = None):
     """Index range replies between two dates upserted into share_index."""
     responses = read_table(spark, source_dir, "index_responses")
     return _publish(spark, source_dir, "share_index", "backfill_index",
-                    lambda t: loads.backfill_index(t, responses, start, end, loaded_at))
+                    lambda t: loads.backfill_index(t, responses, start, end, loaded_at), store)
 
 
 def run_initial_backfill(spark: SparkSession, source_dir: str, store: TableStore,
@@ -293,12 +313,28 @@ def run_refresh_marts(spark: SparkSession, raw: dict[str, DataFrame],
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 
 
-def refresh_marts(spark, source_dir):
-    """All nine marts rebuilt from the raw tables and written as new versions."""
-    store = _store(spark, source_dir, "refresh_marts", ())
+def refresh_marts(spark, source_dir, store: TableStore | None = None):
+    """All nine marts rebuilt from the raw tables, each replacing its published version."""
+    store = store or _warehouse(spark, source_dir)
     return run_refresh_marts(spark, _raw(spark, source_dir), store)
 
 
+def run_daily_loads(spark: SparkSession, source_dir: str, store: TableStore, run_date: dt.date,
+                    loaded_at: dt.datetime) -> dict[str, DataFrame]:
+    """The five loads of a run date on the tables of ``store``; returns the new versions."""
+    fx, gold, ix, ind = _read(spark, source_dir, "fx_responses", "gold_responses",
+                              "index_responses", "indicator_responses")
+    steps = {
+        "exchange_rates": lambda t: loads.load_daily_fx(t, fx, run_date, 1, loaded_at),
+        "gold_prices": lambda t: loads.load_daily_gold(t, gold, run_date, 1, loaded_at),
+        "share_index": lambda t: loads.load_daily_index(t, ix, run_date, 1, loaded_at),
+        "inflation": lambda t: loads.load_inflation(t, ind, run_date, loaded_at),
+        "interest_rates": lambda t: loads.load_deposit_rates(t, ind, run_date, loaded_at),
+    }
+    return store.publish_all({table: (lambda t=table, s=step: s(store.read(t)))
+                              for table, step in steps.items()})
+
+
 def run_daily(spark: SparkSession, source_dir: str, store: TableStore,
               run_date: dt.date = loads.RUN_DATE, loaded_at: dt.datetime = loads.LOAD_TIME
               ) -> DataFrame:
@@ -307,18 +343,7 @@ def run_daily(spark: SparkSession, source_dir: str, store: TableStore,
     Each load writes its table before the marts read it. Checks run after
     the marts are published and roll nothing back. Returns the check report.
     """
-    fx, gold, ix, ind = _read(spark, source_dir, "fx_responses", "gold_responses",
-                              "index_responses", "indicator_responses")
-    steps = [
-        ("exchange_rates", lambda t: loads.load_daily_fx(t, fx, run_date, 1, loaded_at)),
-        ("gold_prices", lambda t: loads.load_daily_gold(t, gold, run_date, 1, loaded_at)),
-        ("share_index", lambda t: loads.load_daily_index(t, ix, run_date, 1, loaded_at)),
-        ("inflation", lambda t: loads.load_inflation(t, ind, run_date, loaded_at)),
-        ("interest_rates", lambda t: loads.load_deposit_rates(t, ind, run_date, loaded_at)),
-    ]
-    # The five loads write different tables, and so do the nine marts.
-    raw = store.publish_all({table: (lambda t=table, s=step: s(store.read(t)))
-                             for table, step in steps})
+    raw = run_daily_loads(spark, source_dir, store, run_date, loaded_at)
     raw["markets"] = read_table(spark, source_dir, "markets")
     built = store.publish_all({name: (lambda df=df: df)
                                for name, df in marts.build_marts(raw).items()})
@@ -326,6 +351,32 @@ def run_daily(spark: SparkSession, source_dir: str, store: TableStore,
     return store.publish("quality_report", report)
 
 
+def catch_up_loads(spark, source_dir, first: dt.date = dt.date(2026, 6, 20), last: dt.date = loads.RUN_DATE,
+                   store: TableStore | None = None):
+    """The daily loads of every run date from ``first`` to ``last``, with a log of what each changed.
+
+    Each run works on the tables that the one before it left, and stamps its rows
+    with 6:00 of its own date, by which the log tells them from the others.
+    """
+    store = store or _store(spark, source_dir, "catch_up")
+    log = []
+    for run_date in (first + dt.timedelta(days=n) for n in range((last - first).days + 1)):
+        stamp = dt.datetime.combine(run_date, dt.time(6))
+        before = {name: store.read(name) for name in RAW}
+        after = run_daily_loads(spark, source_dir, store, run_date, stamp)
+
+        def changes(name: str) -> tuple:
+            loaded = materialise(after[name].where(F.col("loaded_at") == F.lit(stamp).cast("timestamp_ntz")), "loaded")
+            spec = RAW_TABLES[name]
+            counts = insights.load_changes(before[name], loaded, after[name], spec.key, spec.value_cols[0]).first()
+            store.drop_superseded(name)
+            return (run_date, name, *counts)
+
+        with ThreadPoolExecutor(len(RAW)) as pool:
+            log += pool.map(changes, RAW)
+    return spark.createDataFrame(log, "run_date date, tbl string, inserted long, updated long, revised long, n long")
+
+
 def run_daily_etl(spark, source_dir, run_date: dt.date = loads.RUN_DATE,
                   loaded_at: dt.datetime = loads.LOAD_TIME):
     """The daily job on the given warehouse tables; returns the check report."""
@@ -537,120 +588,136 @@ def ordered_page(spark, source_dir, limit: int = 1000):
 
 # -------------------------------------------------------------------- marts
 
-def _mart(spark, source_dir, name: str, build) -> DataFrame:
-    store = _store(spark, source_dir, name, ())
-    return store.publish(name, build(*_clean(spark, source_dir)))
+def _warehouse(spark: SparkSession, source_dir: str) -> TableStore:
+    """The lasting store of a source folder, where its marts are published."""
+    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return TableStore(spark, f"{shared_dir(spark)}/macroseries/warehouse-{name}",
+                      {n: table_path(source_dir, n) for n in RAW})
+
+
+def _mart(spark, source_dir, name: str, store: TableStore | None) -> DataFrame:
+    """Build one mart and publish it in place of its previous version."""
+    store = store or _warehouse(spark, source_dir)
+    return store.publish(name, marts.build_mart(name, _raw(spark, source_dir)))
+
 
+def _published(spark, source_dir, store: TableStore | None, *names: str) -> list[DataFrame]:
+    """Marts as last published; if one of them never was, all nine are published first."""
+    store = store or _warehouse(spark, source_dir)
+    if not all(store.versions(name) for name in names):
+        run_refresh_marts(spark, _raw(spark, source_dir), store)
+    return [store.read(name) for name in names]
 
-def purchasing_power(spark, source_dir):
+
+def purchasing_power(spark, source_dir, store: TableStore | None = None):
     """Real value of one million units of cash per country and year."""
-    return _mart(spark, source_dir, "purchasing_power",
-                 lambda m, fx, g, ix, inf, dep: marts.purchasing_power(inf))
+    return _mart(spark, source_dir, "purchasing_power", store)
 
 
-def fx_history(spark, source_dir):
+def fx_history(spark, source_dir, store: TableStore | None = None):
     """Monthly mean rate per pair with its year-on-year change."""
-    return _mart(spark, source_dir, "fx_history",
-                 lambda m, fx, g, ix, inf, dep: marts.fx_history(fx))
+    return _mart(spark, source_dir, "fx_history", store)
 
 
-def real_savings_return(spark, source_dir):
+def real_savings_return(spark, source_dir, store: TableStore | None = None):
     """Deposit rates net of inflation per country and year."""
-    return _mart(spark, source_dir, "real_savings_return",
-                 lambda m, fx, g, ix, inf, dep: marts.real_savings_return(inf, dep))
+    return _mart(spark, source_dir, "real_savings_return", store)
 
 
-def returns_comparison(spark, source_dir):
+def returns_comparison(spark, source_dir, store: TableStore | None = None):
     """Daily value of one million local units in dollars, gold or equities."""
-    return _mart(spark, source_dir, "returns_comparison",
-                 lambda m, fx, g, ix, inf, dep: marts.returns_comparison(m, fx, g, ix))
+    return _mart(spark, source_dir, "returns_comparison", store)
 
 
-def fx_volatility(spark, source_dir):
+def fx_volatility(spark, source_dir, store: TableStore | None = None):
     """Rolling annualised volatility of every pair."""
-    return _mart(spark, source_dir, "fx_volatility",
-                 lambda m, fx, g, ix, inf, dep: marts.fx_volatility(fx))
+    return _mart(spark, source_dir, "fx_volatility", store)
 
 
-def gold_in_local_currency(spark, source_dir):
+def gold_in_local_currency(spark, source_dir, store: TableStore | None = None):
     """Gold per ounce and gram in each currency quoted per dollar."""
-    return _mart(spark, source_dir, "gold_in_local_currency",
-                 lambda m, fx, g, ix, inf, dep: marts.gold_in_local_currency(g, fx))
+    return _mart(spark, source_dir, "gold_in_local_currency", store)
 
 
-def index_drawdown(spark, source_dir):
+def index_drawdown(spark, source_dir, store: TableStore | None = None):
     """Running peak and drawdown of every index."""
-    return _mart(spark, source_dir, "index_drawdown",
-                 lambda m, fx, g, ix, inf, dep: marts.index_drawdown(ix))
+    return _mart(spark, source_dir, "index_drawdown", store)
 
 
-def annual_summary(spark, source_dir):
+def annual_summary(spark, source_dir, store: TableStore | None = None):
     """Year-end levels, yearly changes and annual rates per country."""
-    return _mart(spark, source_dir, "annual_summary",
-                 lambda m, fx, g, ix, inf, dep: marts.annual_summary(m, fx, g, ix, inf, dep))
+    return _mart(spark, source_dir, "annual_summary", store)
 
 
-def asset_correlation(spark, source_dir):
+def asset_correlation(spark, source_dir, store: TableStore | None = None):
     """Correlation of month-end returns of dollar, gold and index per country."""
-    return _mart(spark, source_dir, "asset_correlation",
-                 lambda m, fx, g, ix, inf, dep: marts.asset_correlation(m, fx, g, ix))
+    return _mart(spark, source_dir, "asset_correlation", store)
 
 
 # ---------------------------------------------------------- serving queries
 
-def _built(spark, source_dir, builder):
-    return builder(*_clean(spark, source_dir))
+def _served(spark, source_dir, name: str, store: TableStore | None) -> DataFrame:
+    """A mart to read pages from.
+
+    That is the published one of ``store``. Without a store it is the one
+    published for the source folder, or, if a table has changed since, the mart
+    built anew from the tables.
+    """
+    if store is not None:
+        return _published(spark, source_dir, store, name)[0]
+    store = _warehouse(spark, source_dir)
+    if store.versions(name):
+        changed = max(store.modified(table_path(source_dir, n)) for n in (*RAW, "markets"))
+        if store.modified(f"{store.path(name)}/_SUCCESS") > changed:
+            return store.read(name)
+    return marts.build_mart(name, _raw(spark, source_dir))
 
 
-def query_purchasing_power(spark, source_dir, country="NG", start_year=None, end_year=None):
+def query_purchasing_power(spark, source_dir, country="NG", start_year=None, end_year=None, store: TableStore | None = None):
     """Purchasing power of one country over an optional year range."""
-    mart = _built(spark, source_dir, lambda m, fx, g, ix, inf, dep: marts.purchasing_power(inf))
+    mart = _served(spark, source_dir, "purchasing_power", store)
     return serving.query_purchasing_power(mart, country, start_year, end_year)
 
 
-def query_real_savings(spark, source_dir, country="NG"):
+def query_real_savings(spark, source_dir, country="NG", store: TableStore | None = None):
     """Real savings of one country with a single real return column."""
-    mart = _built(spark, source_dir,
-                  lambda m, fx, g, ix, inf, dep: marts.real_savings_return(inf, dep))
+    mart = _served(spark, source_dir, "real_savings_return", store)
     return serving.query_real_savings(mart, country)
 
 
-def query_returns(spark, source_dir, country="NG", start=None, end=None, limit=1000):
+def query_returns(spark, source_dir, country="NG", start=None, end=None, limit=1000, store: TableStore | None = None):
     """First page of one country's daily asset comparison."""
-    mart = _built(spark, source_dir,
-                  lambda m, fx, g, ix, inf, dep: marts.returns_comparison(m, fx, g, ix))
+    mart = _served(spark, source_dir, "returns_comparison", store)
     return serving.query_returns(mart, country, start, end, limit)
 
 
-def query_volatility(spark, source_dir, base=None, start=None, end=None, limit=1000):
+def query_volatility(spark, source_dir, base=None, start=None, end=None, limit=1000, store: TableStore | None = None):
     """First page of rolling FX volatility rows."""
-    mart = _built(spark, source_dir, lambda m, fx, g, ix, inf, dep: marts.fx_volatility(fx))
+    mart = _served(spark, source_dir, "fx_volatility", store)
     return serving.query_volatility(mart, base, start, end, limit)
 
 
-def query_gold_local(spark, source_dir, currency="NGN", start=None, end=None, limit=1000):
+def query_gold_local(spark, source_dir, currency="NGN", start=None, end=None, limit=1000, store: TableStore | None = None):
     """First page of gold in one local currency."""
-    mart = _built(spark, source_dir,
-                  lambda m, fx, g, ix, inf, dep: marts.gold_in_local_currency(g, fx))
+    mart = _served(spark, source_dir, "gold_in_local_currency", store)
     return serving.query_gold_local(mart, currency, start, end, limit)
 
 
-def query_drawdown(spark, source_dir, index_code="NG-ASI", start=None, end=None, limit=1000):
+def query_drawdown(spark, source_dir, index_code="NG-ASI", start=None, end=None, limit=1000, store: TableStore | None = None):
     """First page of one index's drawdown rows."""
-    mart = _built(spark, source_dir, lambda m, fx, g, ix, inf, dep: marts.index_drawdown(ix))
+    mart = _served(spark, source_dir, "index_drawdown", store)
     return serving.query_drawdown(mart, index_code, start, end, limit)
 
 
-def query_annual_summary(spark, source_dir, country="NG", start_year=None, end_year=None):
+def query_annual_summary(spark, source_dir, country="NG", start_year=None, end_year=None, store: TableStore | None = None):
     """Annual summary of one country over an optional year range."""
-    mart = _built(spark, source_dir, marts.annual_summary)
+    mart = _served(spark, source_dir, "annual_summary", store)
     return serving.query_annual_summary(mart, country, start_year, end_year)
 
 
-def query_correlation(spark, source_dir, country="NG"):
+def query_correlation(spark, source_dir, country="NG", store: TableStore | None = None):
     """The asset correlation row of one country."""
-    mart = _built(spark, source_dir,
-                  lambda m, fx, g, ix, inf, dep: marts.asset_correlation(m, fx, g, ix))
+    mart = _served(spark, source_dir, "asset_correlation", store)
     return serving.query_correlation(mart, country)
 
 
@@ -711,6 +778,29 @@ def index_history(spark, source_dir, index_code="NG-ASI", start=dt.date(2026, 1,
                                  start, end, limit)
 
 
+# ----------------------------------------------------------------- insights
+
+def asset_outcomes(spark, source_dir, store: TableStore | None = None):
+    """Today's worth of one million put into each asset, by country and month of entry."""
+    return insights.asset_outcomes(*_published(spark, source_dir, store, "returns_comparison", "purchasing_power"))
+
+
+def yearly_asset_ranking(spark, source_dir):
+    """Assets ranked by yearly return per country, with their returns after inflation."""
+    return insights.yearly_asset_ranking(marts.build_mart("annual_summary", _raw(spark, source_dir)))
+
+
+def refetch_fx(spark, source_dir):
+    """Date ranges per currency pair that were asked for but never answered."""
+    return insights.unanswered_fx_ranges(read_table(spark, source_dir, "fx_responses"))
+
+
+def quality_report_published(spark, source_dir, store: TableStore | None = None):
+    """The declared checks on the marts as last published."""
+    published = _published(spark, source_dir, store, *marts.MARTS)
+    return quality.quality_report(dict(zip(marts.MARTS, published)), read_table(spark, source_dir, "markets"))
+
+
 def flagship(spark, source_dir):
     """The daily comparison of cash held in dollars, gold or equities, all countries."""
     m, fx, gold, index, _, _ = _clean(spark, source_dir)

@@ -12,12 +12,14 @@ end; logarithms, standard deviations and correlations are doubles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macroseries.functions.numeric import pct_change, round_to
-from macroseries.operators import windows
+from macroseries.operators import staging, windows
 from macroseries.operators.aggregates import correlation
 from macroseries.operators.calendar import (date_bounds, daily_spine, fill_forward,
                                             month_end_spine)
@@ -323,30 +325,28 @@ def asset_correlation(markets: DataFrame, fx: DataFrame, gold: DataFrame,
                      F.col("n_rows").alias("months_used"))
 
 
-MART_NAMES = ("purchasing_power", "fx_history", "real_savings_return", "returns_comparison",
-              "fx_volatility", "gold_in_local_currency", "index_drawdown", "annual_summary",
-              "asset_correlation")
+# Each mart as a function of markets, fx, gold, index, inflation and deposits.
+MARTS: dict[str, Callable[..., DataFrame]] = {
+    "purchasing_power": lambda m, fx, g, ix, inf, dep: purchasing_power(inf),
+    "fx_history": lambda m, fx, g, ix, inf, dep: fx_history(fx),
+    "real_savings_return": lambda m, fx, g, ix, inf, dep: real_savings_return(inf, dep),
+    "returns_comparison": lambda m, fx, g, ix, inf, dep: returns_comparison(m, fx, g, ix),
+    "fx_volatility": lambda m, fx, g, ix, inf, dep: fx_volatility(fx),
+    "gold_in_local_currency": lambda m, fx, g, ix, inf, dep: gold_in_local_currency(g, fx),
+    "index_drawdown": lambda m, fx, g, ix, inf, dep: index_drawdown(ix),
+    "annual_summary": annual_summary,
+    "asset_correlation": lambda m, fx, g, ix, inf, dep: asset_correlation(m, fx, g, ix),
+}
 
 
-def build_marts(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All nine marts from the five raw tables and ``markets``."""
-    from macroseries.operators import staging
-
-    fx = staging.clean_fx(raw["exchange_rates"])
-    gold = staging.clean_gold(raw["gold_prices"])
-    index = staging.clean_index(raw["share_index"])
-    inflation = staging.clean_inflation(raw["inflation"])
-    deposits = staging.clean_deposit_rates(raw["interest_rates"])
-    markets = raw["markets"]
-    return {
-        "purchasing_power": purchasing_power(inflation),
-        "fx_history": fx_history(fx),
-        "real_savings_return": real_savings_return(inflation, deposits),
-        "returns_comparison": returns_comparison(markets, fx, gold, index),
-        "fx_volatility": fx_volatility(fx),
-        "gold_in_local_currency": gold_in_local_currency(gold, fx),
-        "index_drawdown": index_drawdown(index),
-        "annual_summary": annual_summary(markets, fx, gold, index, inflation, deposits),
-        "asset_correlation": asset_correlation(markets, fx, gold, index),
-    }
+def build_mart(name: str, raw: dict[str, DataFrame]) -> DataFrame:
+    """One mart from the five raw tables and ``markets``."""
+    return MARTS[name](
+        raw["markets"], staging.clean_fx(raw["exchange_rates"]), staging.clean_gold(raw["gold_prices"]),
+        staging.clean_index(raw["share_index"]), staging.clean_inflation(raw["inflation"]),
+        staging.clean_deposit_rates(raw["interest_rates"]))
 
+
+def build_marts(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All nine marts, by name."""
+    return {name: build_mart(name, raw) for name in MARTS}

@@ -2,7 +2,7 @@
 
 ``quality_report`` runs them all and returns one row per check:
 ``(model, check, column, failures, passed)``. Checks of one model that
-only need row predicates (not-null, accepted values, ranges) are counted
+only need row predicates (not-null, ranges) are counted
 with ``count_if`` in the same grouped aggregation as the model's first
 uniqueness check, so each model is read once for both kinds. Uniqueness of a series table is checked on its full
 key (for example index and date), since every series table holds many
@@ -22,7 +22,7 @@ from macroseries.plans.marts import build_marts
 
 @dataclass(frozen=True)
 class Check:
-    kind: str                     # not_null | unique | accepted_values | range
+    kind: str                     # not_null | unique | accepted_values | accepted_range
     columns: tuple[str, ...]
     values: tuple = ()            # accepted values
     lo: float | None = None       # range bounds, inclusive
@@ -68,10 +68,10 @@ MODEL_CHECKS: dict[str, list[Check]] = {
     "index_drawdown": [*_not_null("index_date", "asi_value", "running_peak_to_date",
                                   "drawdown_from_peak_pct"),
                        Check("unique", ("index_code", "index_date")),
-                       Check("range", ("drawdown_from_peak_pct",), hi=0)],
+                       Check("accepted_range", ("drawdown_from_peak_pct",), hi=0)],
     "annual_summary": [*_not_null("year"), Check("unique", ("country", "year"))],
     "asset_correlation": [*_not_null("months_used"),
-                          *[Check("range", (c,), lo=-1, hi=1)
+                          *[Check("accepted_range", (c,), lo=-1, hi=1)
                             for c in ("usd_gold_correlation", "usd_asi_correlation",
                                       "gold_asi_correlation")]],
 }
@@ -83,7 +83,7 @@ def _failing(check: Check) -> Column:
         return col.isNull()
     if check.kind == "accepted_values":
         return col.isNotNull() & ~col.isin(list(check.values))
-    if check.kind == "range":
+    if check.kind == "accepted_range":
         bad = F.lit(False)
         if check.lo is not None:
             bad = bad | (col < F.lit(check.lo))
@@ -114,15 +114,15 @@ def _duplicated_keys(groups: DataFrame, columns: tuple[str, ...]) -> Column:
 def check_model(model: str, df: DataFrame, checks: list[Check]) -> list[DataFrame]:
     """Result rows of one model's checks, as small DataFrames.
 
-    The row checks (not-null, accepted values, ranges) ride along with the
+    The row checks (not-null, ranges) ride along with the
     model's first uniqueness check: rows are grouped by that check's
     columns, each group counts its rows and its failing rows (a partial
     aggregation), and one global aggregation over the groups gives every
     count. So the model is read once for all of them. Each further
-    uniqueness check is one more grouped aggregation. A model without a
+    uniqueness check, and each check of accepted values, is one more aggregation. A model without a
     uniqueness check is counted in a single global aggregation.
     """
-    row_checks = [c for c in checks if c.kind != "unique"]
+    row_checks = [c for c in checks if c.kind in ("not_null", "accepted_range")]
     unique = [c for c in checks if c.kind == "unique"]
     failing = [F.count_if(_failing(c)).alias(f"_c{i}") for i, c in enumerate(row_checks)]
     if unique:
@@ -137,6 +137,10 @@ def check_model(model: str, df: DataFrame, checks: list[Check]) -> list[DataFram
         totals = df.agg(*failing)
         rows = [_row(model, c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)]
     parts = [totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")] if rows else []
+    for c in checks:
+        if c.kind == "accepted_values":
+            parts.append(df.where(_failing(c)).agg(F.count_distinct(c.columns[0]).alias("_f"))
+                         .select(_row(model, c, F.col("_f")).alias("r")).select("r.*"))
     for c in unique[1:]:
         groups = df.groupBy(*c.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(_duplicated_keys(groups, c.columns).alias("_f"))
@@ -149,7 +153,7 @@ def quality_report(models: dict[str, DataFrame], markets: DataFrame) -> DataFram
 
     Currency codes are accepted if a row of ``markets`` has them.
 
-    ``failures`` counts failing rows (for uniqueness, repeated values) and
+    ``failures`` counts failing rows (for uniqueness, repeated keys; for accepted values, distinct other values) and
     ``passed`` is true when there are none.
     """
     known = tuple(r["currency"] for r in markets.select("currency").dropna().distinct().collect())

@@ -40,6 +40,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
+        self.written: dict[str, list[str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, seeds: dict[str, str] | None = None) -> TableStore:
@@ -54,6 +55,21 @@ class TableStore:
         fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs, hpath
 
+    def modified(self, path: str) -> int:
+        """When a path was last written, in milliseconds."""
+        fs, found = self._fs_path(path)
+        return fs.getFileStatus(found).getModificationTime()
+
+    def drop_superseded(self, name: str) -> None:
+        """Delete versions that this object wrote, but for the last two.
+
+        A reader of the version before the current one is not disturbed.
+        """
+        versions = self.written.get(name, [])
+        while len(versions) > 2:
+            fs, folder = self._fs_path(versions.pop(0))
+            fs.delete(folder, True)
+
     def _numbers(self, name: str, committed: bool) -> list[int]:
         fs, folder = self._fs_path(f"{self.root}/{name}")
         if not fs.exists(folder):
@@ -101,6 +117,7 @@ class TableStore:
         number = (taken[-1] + 1) if taken else 1
         location = f"{self.root}/{name}/v{number:06d}"
         df.write.mode("errorifexists").parquet(location)
+        self.written.setdefault(name, []).append(location)
         return self.read(name, declared)
 
     def publish_all(self, builds: dict[str, Callable[[], DataFrame]],

@@ -98,5 +98,5 @@ def test_quality_report_runs_every_declared_check(spark):
     declared = sum(len(c) for c in quality.MODEL_CHECKS.values())
     assert len(report) == declared == 67
     by_check = {(r.model, r.check, r.column): r for r in report}
-    assert by_check[("index_drawdown", "range", "drawdown_from_peak_pct")].passed
+    assert by_check[("index_drawdown", "accepted_range", "drawdown_from_peak_pct")].passed
     assert by_check[("returns_comparison", "unique", "country,price_date")].passed
