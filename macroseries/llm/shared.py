@@ -2,24 +2,8 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 
-from macroseries.session import shared_dir
-
-
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Later steps then start from files that every node can read, so a lost
-    executor never repeats the work behind them.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/{name}-{uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def fresh_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores added until no column of ``df`` has the name."""
