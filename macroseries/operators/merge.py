@@ -4,10 +4,11 @@ Parquet has no MERGE, so an upsert builds the whole next table version as
 a DataFrame: target rows updated from the batch plus batch rows for new
 keys. The batch is first reduced to one winner per key with a partial
 aggregation, which also absorbs hot keys (a series polled all day) before
-any shuffle, and is then written, so the joins below read it from
-shared storage instead of re-deriving it. Its size is then known when the joins are planned: a small batch (a daily
-load) is broadcast and the target scanned without a shuffle, and a large
-one (a backfill) is joined by sorting both sides.
+any shuffle, and is then written, so the joins below read it from shared
+storage instead of re-deriving it. Its size is then known when the joins
+are planned: a small batch (a daily load) is broadcast and the target
+scanned without a shuffle, and a large one (a backfill) is joined by
+sorting both sides.
 """
 
 from __future__ import annotations
