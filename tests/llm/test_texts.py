@@ -120,6 +120,19 @@ def test_secrets_are_found_and_masked(spark):
     assert clean == ['start token = "[SECRET]" end'] * 20 + texts[20:] + [None, ""]
 
 
+@pytest.mark.parametrize(("text", "values"), [
+    # The credentials are made up for the test.
+    ("api_key=9f8Kd03mNq72LxPz51vT", ["9f8Kd03mNq72LxPz51vT"]),
+    ("MY_SERVICE_TOKEN_V2=9f8Kd03mNq72LxPz51vTbQ==\nPORT=80", ["9f8Kd03mNq72LxPz51vTbQ=="]),
+    ("https://example.org/a?token=ab-c&page=2", ["ab-c"]),
+    ("password: hunter", ["hunter"]), ("(dbPassword = 'it is; me')", ["it is; me"]),
+    ('{"api_key": "x!7", "n": 1}', ["x!7"]), ("Authorization: Bearer q.w", ["q.w"]),
+    ("Server=db;Password=a,b$c;Port=1", ["a,b$c"]), ("the token was short, tokenizer: fast", []),
+])
+def test_values_of_credential_names_are_candidates(text, values):
+    assert [text[a:b] for a, b in secret_scan.candidates(text)] == values
+
+
 def test_only_the_article_of_a_page_is_kept(spark):
     page = ("<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><ul><li><a href=x>Menu</a></ul></nav>"
             "<article><h1>Head &amp; line</h1><p><b>First  part<br>of it<p>Second</p></article><footer>Foot</footer></body></html>")
