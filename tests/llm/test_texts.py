@@ -133,6 +133,22 @@ def test_values_of_credential_names_are_candidates(text, values):
     assert [text[a:b] for a, b in secret_scan.candidates(text)] == values
 
 
+def test_all_forms_of_credentials_are_masked_though_texts_hold_one(spark):
+    # The credentials are made up for the test.
+    rng = np.random.default_rng(6)
+    value = lambda: "".join(rng.choice(list("0123456789abcdef"), 40))
+    texts = [f'and token = "{value()}" end' for _ in range(200)] + [f"order {rng.integers(10**15, 10**16)} sent" for _ in range(200)]
+    forest = secret_scan.train(spark, secret_scan.weak_labels(spark.createDataFrame([(t,) for t in texts], "text string")))
+    forms = ["password: {}", "Authorization: Bearer {}", '{{"api_key": "{}"}}', "API_KEY={}", "https://example.org/?token={}&a=1"]
+    secrets = [f.format(v) for f in forms for v in ("Qz81kLmP", "9f8Kd03mNq72LxPz51vT", "swordfish")]
+    harmless = ["commit 5f786850e387550fdab836ed7e6dc881de23001c", "number 4737097684299439 is free"]
+    frame = spark.createDataFrame([(t,) for t in secrets + harmless], "text string")
+    clean = [r[0] for r in frame.select(secret_scan.redact(F.col("text"), secret_scan.findings(F.col("text"), forest))).collect()]
+    assert clean == [f.format("[SECRET]") for f in forms for _ in range(3)] + harmless
+    assert [secret_scan.weak_label(t, *secret_scan.candidates(t)[0]) for t in secrets[:12:3]] == [True] * 4
+    assert secret_scan.weak_label("see 9f8Kd03mNq72LxPz51vT", 4, 24) is None
+
+
 def test_only_the_article_of_a_page_is_kept(spark):
     page = ("<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><ul><li><a href=x>Menu</a></ul></nav>"
             "<article><h1>Head &amp; line</h1><p><b>First  part<br>of it<p>Second</p></article><footer>Foot</footer></body></html>")
