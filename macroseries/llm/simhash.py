@@ -174,13 +174,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int, distance: int,
 def deduplicate(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
     """Keep one document of each group of near-duplicates, with all its columns.
 
-    The document whose ``doc_id`` is the group's smallest stays; of rows that
-    share this id, all but one go. Rows with a null id stay only if their
-    group has no other id.
+    The document whose ``doc_id`` is the group's smallest stays, and one without
+    an id only if its whole group has none. Among equal ids the smallest hash of
+    the text decides. Rows of different groups never replace each other, even if
+    they share an id.
     """
-    classes = near_duplicates(docs, shingle_words, distance)
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    match = fresh_name(docs, "kept_id")
-    kept = kept.withColumnRenamed("doc_id", match)
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept[match]), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    row, key = fresh_name(docs, "row"), fresh_name(docs, "key")
+    # Written before use, as the numbers could change if they were worked out again.
+    numbered = materialise(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"),
+                     F.xxhash64("text").alias("hash"), F.col(row).alias("row"))
+    classes = near_duplicates(numbered.withColumn(key, order), shingle_words, distance, id_column=key)
+    kept = classes.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id.row").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)

@@ -89,6 +89,14 @@ def test_one_document_of_each_group_stays(docs):
     assert simhash.deduplicate(docs.where("false"), 3, 2).count() == 0
 
 
+def test_different_texts_stay_though_they_share_an_id_or_have_none(spark):
+    words = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, words("a")), (None, words("b")), (None, words("b")), (1, words("c")), (1, words("d")), (2, words("d")),
+            (3, words("a"))]
+    kept = simhash.deduplicate(spark.createDataFrame(rows, "doc_id long, text string"), 3, 2).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "b"), (1, "c"), (1, "d"), (3, "a")]
+
+
 def test_word_scores_equal_a_plain_count_and_the_model_beats_them(spark, docs):
     rng = np.random.default_rng(2)
     # Two made-up languages that share no word: the words before tell which comes next.
