@@ -40,6 +40,7 @@ AROUND = frozenset(
     "promo promoted related replies reply respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
 WITHIN = frozenset("article articlebody content entry main post story text".split())
+LISTS = frozenset("dd dl dt li ol ul".split())
 AROUND_TAGS = frozenset("aside button footer form header menu nav".split())
 _NAME = re.compile(r"[a-z]+")
 
@@ -50,7 +51,7 @@ SAMPLE_PAGE = """<html><body><header><div class="banner">Daily Example</div></he
 <div class="cookie notice">We use cookies on this site. <a href="/c">More</a></div>
 <main class="content"><article><h1>A bridge opens</h1><p>The new bridge over the river opened on Monday after
 two years of work, and the first cars crossed it at noon.</p><div class="ad">Buy two, pay for one today only</div>
-<blockquote>It is finished at last.</blockquote><ul><li>Length: 300 metres</li></ul>
+<p>It was a cold day.</p><blockquote>It is finished at last.</blockquote><ul><li>Length: 300 metres</li></ul>
 <section class="comments"><div class="comment"><p>Nice bridge, I drove over it twice already.</p></div></section>
 </article></main><aside class="sidebar"><p>Most read stories of this week</p></aside>
 <form class="search"><p>Find an article</p></form><footer><p>All rights reserved.</p></footer></body></html>"""
@@ -61,6 +62,7 @@ class Node:
     tag: str
     parent: int
     names: frozenset[str]
+    place: str = "open"
     text: int = 0
     linked: int = 0
 
@@ -112,7 +114,9 @@ class Page(HTMLParser):
         names = frozenset(_NAME.findall(" ".join(
             v for k, v in attrs if v and k in ("class", "id", "role", "itemprop")).lower()))
         if tag in BLOCKS or names:
-            self.nodes.append(Node(tag, at, names))
+            place = ("around" if tag in AROUND_TAGS or names & AROUND else "article" if tag in ("article", "main")
+                     else self.nodes[at].place)
+            self.nodes.append(Node(tag, at, names, place))
             at = len(self.nodes) - 1
         self.open.append((tag, at))
         self.hidden += tag in UNSEEN
@@ -138,10 +142,16 @@ class Page(HTMLParser):
 
 
 def features(node: Node) -> tuple[str, ...]:
-    """Discrete features of a node, the same number for each."""
+    """Discrete features of a node, the same number for each.
+
+    Menus and articles both have lists. What a list's tag and length speak for
+    therefore depends on the nearest part around it and on its links.
+    """
     named = "around" if node.names & AROUND else "within" if node.names & WITHIN else "other" if node.names else "none"
     size = "empty" if not node.text else "short" if node.text < 30 else "line" if node.text < 120 else "long"
-    return (f"tag={node.tag}", f"named={named}", f"size={size}", f"links={2 * node.linked > node.text}")
+    links = 2 * node.linked > node.text
+    context = f"/{node.place}/{links}" if node.tag in LISTS else ""
+    return f"tag={node.tag}{context}", f"named={named}", f"size={size}{context}", f"links={links}"
 
 
 def semantic_labels(page: Page) -> list[int] | None:

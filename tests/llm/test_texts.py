@@ -164,3 +164,14 @@ def test_only_the_article_of_a_page_is_kept(spark):
     texts = [r[0] for r in pages.select(html_text.extract(F.col("html"), html_text.train(pages))).collect()]
     assert texts == ["Head & line\nFirst part of it\nSecond"] * 20 + ["", ""]
     assert html_text.main_text(page, html_text.train(pages.where("false"))) == texts[0]
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=story>{}</div>", "<div>{}</div>"])
+def test_lists_of_an_article_stay_though_other_pages_have_only_menus(spark, around):
+    menu = "<nav><ul>" + "".join(f"<li><a href=/{i}>Menu {i}</a></li>" for i in range(6)) + "</ul></nav>"
+    body = "<h1>Head line</h1>" + "<p>The first cars crossed the new bridge at noon, after two years of work on it.</p>" * 3
+    items = ["Flour", "Two eggs", "A spoon of sugar, or a little more if the fruit is sour"]
+    article = around.format(body + "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>")
+    pages = spark.createDataFrame([(f"<html><body>{menu}<article>{body}</article><footer>Foot</footer></body></html>",)] * 200, "html string")
+    text = html_text.main_text(f"<html><body>{menu}{article}<footer>Foot</footer></body></html>", html_text.train(pages))
+    assert text.split("\n")[-3:] == items and "Menu" not in text
