@@ -35,7 +35,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, directory: str) -
     labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     if labelled.isEmpty():
         return docs
-    found = language_id.predict(F.col("text"), language_id.train(labelled))
+    model = language_id.with_limits(labelled, language_id.train(labelled))
+    found = language_id.predict(F.col("text"), model)
     return (docs.select("*", F.inline(F.array(F.struct(found.alias("_found")))))
             .where((F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE))
             .withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns))

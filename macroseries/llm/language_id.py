@@ -2,13 +2,15 @@
 
 ``train`` counts the n-grams of every labelled text on the executors and keeps
 one log-probability per language and bucket. ``predict`` sends that matrix to
-the tasks and scores texts in numpy batches.
+the tasks and scores texts in numpy batches. A posterior only compares the learned
+languages with each other; ``with_limits`` learns how likely their texts' n-grams
+are, so that texts in any other language can be told.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,8 @@ BUCKETS = 1 << 14
 # Positions that are hashed and scored at once.
 STEP = 1 << 19
 UNKNOWN = "und"
+# Standard deviations that a text may lie below its language's labelled texts.
+SPREAD = 4.0
 
 _LETTER = regex.compile(r"\p{L}").search
 
@@ -30,11 +34,16 @@ class LanguageModel:
     """Languages, and for each a row of log-probabilities by bucket and order.
 
     The last column is for positions that hold no n-gram and weighs nothing.
+    ``sizes`` has the smoothed number of n-grams of each language. ``limits`` has
+    for each the usual log-probability per n-gram, its variance between texts, and
+    the variance that a single n-gram adds; None stands for no limits.
     """
 
     languages: list[str]
     prior: np.ndarray
     weights: np.ndarray
+    sizes: np.ndarray
+    limits: np.ndarray | None = None
 
 
 def _positions(texts: list[str]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
@@ -95,12 +104,50 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang",
     grams = table[:, :BUCKETS] + smoothing
     weights = np.log(grams / grams.sum(axis=1, keepdims=True))
     return LanguageModel(languages, prior,
-                         np.hstack([weights, np.zeros((len(languages), 1))]).astype(np.float32))
+                         np.hstack([weights, np.zeros((len(languages), 1))]).astype(np.float32), grams.sum(axis=1))
 
 
-def score_texts(texts: list[str], model: LanguageModel) -> np.ndarray:
-    """Posterior probability of each language (columns) for each text (rows)."""
-    total = np.tile(model.prior, (len(texts), 1))
+def with_limits(labelled: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang",
+                smoothing: float = 0.5) -> LanguageModel:
+    """The model with limits from the labelled texts that it was trained on.
+
+    Each text is measured as if it had not been among them, with its own n-grams
+    taken out of the counts.
+    """
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for value, name in zip(batch["text"], batch["language"]):
+                j, own = model.languages.index(name), np.zeros(BUCKETS + 1, dtype=np.int64)
+                for _, found in _positions([value]):
+                    for buckets in found:
+                        own += np.bincount(buckets, minlength=BUCKETS + 1)
+                at = np.flatnonzero(own[:BUCKETS])
+                n = own[at]
+                if n.sum() and _LETTER(value):
+                    others = np.maximum(np.exp(model.weights[j, at].astype(float)) * model.sizes[j] - n, smoothing)
+                    rows.append((name, n @ np.log(others / (model.sizes[j] - n.sum())) / n.sum(), 1 / n.sum()))
+            yield pd.DataFrame(rows, columns=["language", "fit", "share"])
+
+    found = {r["language"]: r for r in (
+        labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
+        .mapInPandas(measure, "language string, fit double, share double").groupBy("language")
+        .agg(F.avg("fit").alias("fit"), F.var_pop("fit").alias("variance"), F.avg("share").alias("share")).collect())}
+    limits = np.tile([-np.inf, 0.0, 0.0], (len(model.languages), 1))
+    for j, name in enumerate(model.languages):
+        if name in found:
+            weights = model.weights[j, :BUCKETS].astype(float)
+            chance = np.exp(weights)
+            # N-grams of all orders at one place vary together.
+            single = len(ORDERS) * (chance @ weights ** 2 - (chance @ weights) ** 2)
+            row = found[name]
+            limits[j] = row["fit"], max(row["variance"] - single * row["share"], 0.0), single
+    return replace(model, limits=limits)
+
+
+def _log_scores(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each text (rows) with each language, and its number of n-grams."""
+    total, size = np.tile(model.prior, (len(texts), 1)), np.zeros(len(texts))
     for owner, found in _positions(texts):
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
         for j, row in enumerate(model.weights):
@@ -108,23 +155,40 @@ def score_texts(texts: list[str], model: LanguageModel) -> np.ndarray:
             for buckets in found[1:]:
                 at += row[buckets]
             total[owner[starts], j] += np.add.reduceat(at, starts, dtype=np.float64)
+        size[owner[starts]] += np.add.reduceat(sum((b < BUCKETS).astype(np.int64) for b in found), starts)
+    return total, size
+
+
+def _posterior(total: np.ndarray) -> np.ndarray:
     total = np.exp(total - total.max(axis=1, keepdims=True))
     return total / total.sum(axis=1, keepdims=True)
 
 
+def score_texts(texts: list[str], model: LanguageModel) -> np.ndarray:
+    """Posterior probability of each language (columns) for each text (rows)."""
+    return _posterior(_log_scores(texts, model)[0])
+
+
 def predict(text: Column, model: LanguageModel) -> Column:
     """Struct (lang, score): the likeliest language and its posterior.
 
-    A text that is null or has no letter gives ``und`` with score 0.
+    A text that is null or has no letter gives ``und`` with score 0. So does one
+    whose n-grams are less likely than the model's limits allow, if it has any.
     """
     @F.pandas_udf("lang string, score double")
     def best(texts: pd.Series) -> pd.DataFrame:
         values = [t or "" for t in texts]
-        posterior = score_texts(values, model)
+        total, size = _log_scores(values, model)
+        posterior = _posterior(total)
         top = posterior.argmax(axis=1)
-        lettered = np.array([bool(_LETTER(t)) for t in values], dtype=bool)
+        known = np.array([bool(_LETTER(t)) for t in values], dtype=bool)
+        if model.limits is not None and len(values):
+            usual, between, single = model.limits[top].T
+            size = np.maximum(size, 1)
+            fit = (total[np.arange(len(top)), top] - model.prior[top]) / size
+            known &= fit >= usual - SPREAD * np.sqrt(between + single / size)
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        return pd.DataFrame({"lang": names[np.where(lettered, top, len(names) - 1)],
-                             "score": np.where(lettered, posterior.max(axis=1), 0.0)})
+        return pd.DataFrame({"lang": names[np.where(known, top, len(names) - 1)],
+                             "score": np.where(known, posterior.max(axis=1), 0.0)})
 
     return best(text)

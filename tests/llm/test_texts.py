@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from macroseries.llm import html_text, language_id, language_model, quality_rules, secret_scan, simhash
 
 
@@ -54,6 +55,17 @@ def test_languages_of_held_out_texts(spark, docs):
         language_id.train(docs.where("false"))
 
 
+def test_texts_in_a_language_that_was_not_learned_are_dropped(spark):
+    words = {"en": "the of and to with from that this", "fr": "le les des une est pour dans été",
+             "fi": "ja hän että kylä työ myös yöllä käydä"}
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(rng.choice(words[lang].split(), int(rng.integers(10, 200)))), lang if i < 200 and lang != "fi" else None)
+            for i, lang in enumerate(["en", "fr"] * 120 + ["fi"] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {i: ["en", "fr"][i % 2] for i in range(240)}
+
+
 def test_near_duplicates_equal_a_pairwise_search(spark):
     # Chains of fingerprints a few bits apart, beside unrelated ones.
     rng = np.random.default_rng(5)
