@@ -1,11 +1,11 @@
 """Quality rules: repetition limits and an n-gram likelihood ratio.
 
 A text is judged by how much likelier its n-grams are in trusted texts than in
-the corpus at large. An n-gram is a pair of neighbouring words, each cut to its
-last two characters, which tells flowing text from symbol noise, tables and
-shouting in any language. Both sides are multinomials over hashed n-grams. The
-mean log-ratio per n-gram, which does not depend on length, is compared with one
-fixed threshold for every document. Everything here is built from DataFrame
+the corpus at large. N-grams are words and pairs of neighbouring words, which tell
+what a text is about, and pairs of word endings, which tell flowing text from
+symbol noise, tables and shouting in any language. Each kind is a multinomial over
+hashed n-grams on both sides. The mean log-ratio per word pair, which does not
+depend on length, is compared with one fixed threshold for every document. Everything here is built from DataFrame
 functions, so it runs inside the JVM.
 """
 
@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 
 from macroseries.llm.shared import fresh_name
 
-BUCKETS = 1 << 15
+# Buckets of each kind of n-gram, and of all: words, pairs, pairs of endings.
+KIND_BUCKETS = 1 << 15
+BUCKETS = 3 * KIND_BUCKETS
+# N-grams that both sides are given in advance: a rare one says little.
+PRIOR = 5.0
 WINDOW = 5
 SPACE = r"[ \t-\r]+"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_ratio")
@@ -65,11 +69,25 @@ def _covered(windows: Column) -> Column:
     return _bind(F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("start")))), count)
 
 
-def _ngrams(words: Column) -> Column:
-    """Bucket of each pair of neighbouring words, by their last two characters."""
+def _ngrams(words: Column, hashes: Column, pairs: Column) -> Column:
+    """Buckets of the words, their pairs, and the pairs of their last two characters.
+
+    ``hashes`` and ``pairs`` are the hashes of the words and of their pairs. A
+    single word has no n-grams, as nothing is said about its surroundings.
+    """
+    bucket = lambda kind: lambda h: (h.bitwiseAND(F.lit(KIND_BUCKETS - 1)) + F.lit(kind * KIND_BUCKETS)).cast("int")
     ends = F.transform(words, lambda w: F.xxhash64(F.substring(w, -2, 2)))
-    return _bind(ends, lambda e: _combine(
-        e, e, 1, lambda a, b: F.xxhash64(a, b).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")))
+    endings = _bind(ends, lambda e: _combine(e, e, 1, lambda a, b: bucket(2)(F.xxhash64(a, b))))
+    return F.when(F.size(words) > 1, F.concat(F.transform(hashes, bucket(0)), F.transform(pairs, bucket(1)), endings)
+                  ).otherwise(F.array().cast("array<int>"))
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _pairs(hashes: Column) -> Column:
+    return _combine(hashes, hashes, 1, lambda a, b: F.xxhash64(a, b))
 
 
 def _words(text: Column) -> Column:
@@ -79,6 +97,9 @@ def _words(text: Column) -> Column:
 def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000) -> np.ndarray:
     """Log-probability in trusted texts minus that in all texts, by bucket.
 
+    The counts of trusted texts are compared with those expected from all texts,
+    so that n-grams too rare to tell are near 0.
+
     ``trusted`` has the ``doc_id`` of texts of known good quality. At most
     ``max_trusted`` of them, those with the smallest hashes, stand for the
     target; the corpus side counts every document. Without trusted texts all
@@ -86,15 +107,19 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_
     """
     chosen = (trusted.select("doc_id").dropna().distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("trusted", F.lit(1)))
-    counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
-              .select("trusted", F.explode(_ngrams(_words(F.col("text")))).alias("bucket"))
+    texts = _with_computed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+                           .select("trusted", "text"), words=_words(F.col("text")))
+    texts = _with_computed(texts, hashes=_hashes(F.col("words")))
+    counts = (texts.select("trusted", F.explode(_ngrams(F.col("words"), F.col("hashes"), _pairs(F.col("hashes"))))
+                           .alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted")).collect())
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for row in counts:
         raw[row["bucket"]], target[row["bucket"]] = row["n"], row["n_trusted"]
     if not target.any():
         return np.zeros(BUCKETS)
-    return np.log((target + 1) / (target.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
+    # The share of trusted text is the same for all kinds but for the ends of texts.
+    return np.log((target + PRIOR) / (raw * (target.sum() / raw.sum()) + PRIOR))
 
 
 def measure(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
@@ -117,8 +142,9 @@ def measure(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     table = F.lit(ratios)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     out = _with_computed(docs, **{words: _words(F.col("text"))})
-    out = _with_computed(out, **{hashes: F.transform(words, lambda w: F.xxhash64(w)), ngrams: _ngrams(F.col(words))})
-    out = _with_computed(out, **{pairs: _combine(F.col(hashes), F.col(hashes), 1, lambda a, b: F.xxhash64(a, b))})
+    out = _with_computed(out, **{hashes: _hashes(F.col(words))})
+    out = _with_computed(out, **{pairs: _pairs(F.col(hashes))})
+    out = _with_computed(out, **{ngrams: _ngrams(F.col(words), F.col(hashes), F.col(pairs))})
     fours = _combine(F.col(pairs), F.col(pairs), 2, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
     out = _with_computed(out, **{windows: _combine(fours, F.col(hashes), 4, lambda a, b: a.bitwiseXOR(b))})
     out = _with_computed(
@@ -130,7 +156,7 @@ def measure(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
         n_repeat_words=F.when(F.size(F.array_distinct(windows)) < F.size(windows), _covered(F.col(windows)))
         .otherwise(0).cast("long"),
         log_ratio=F.aggregate(ngrams, F.lit(0.0), lambda total, k: total + F.get(table, k))
-        / F.greatest(F.size(ngrams), F.lit(1)))
+        / F.greatest(F.size(pairs), F.lit(1)))
     return out.select(*docs.columns, *MEASURES)
 
 

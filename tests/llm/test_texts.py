@@ -37,6 +37,16 @@ def test_quality_measures_equal_a_plain_count(spark, docs):
     assert {1, 2} <= kept and not kept & {3, 4, 5, 7, 21}
 
 
+def test_spam_with_ordinary_word_endings_is_dropped(spark):
+    rng = np.random.default_rng(8)
+    # Made-up words: both kinds of text end their words alike.
+    texts = [" ".join(f"{kind}{a}{e}" for a, e in zip(rng.integers(0, 40, 80), rng.choice(["ing", "ed", "er"], 80)))
+             for kind in ("prose", "casino") for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ratios = quality_rules.ngram_log_ratios(docs, docs.where("doc_id < 30"))
+    assert {r.doc_id for r in quality_rules.judge(docs, ratios).where("kept").collect()} == set(range(60))
+
+
 def test_quality_plans_have_no_python(docs):
     plan = quality_rules.judge(docs, np.zeros(quality_rules.BUCKETS))._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
