@@ -69,17 +69,17 @@ def _covered(windows: Column) -> Column:
     return _bind(F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("start")))), count)
 
 
-def _ngrams(words: Column, hashes: Column, pairs: Column) -> Column:
-    """Buckets of the words, their pairs, and the pairs of their last two characters.
+def _ngrams(words: Column, hashes: Column, pairs: Column) -> tuple[Column, Column, Column]:
+    """Hashes of the words, their pairs, and the pairs of their last two characters.
 
-    ``hashes`` and ``pairs`` are the hashes of the words and of their pairs. A
-    single word has no n-grams, as nothing is said about its surroundings.
+    ``hashes`` and ``pairs`` are the hashes of the words and of their pairs.
     """
-    bucket = lambda kind: lambda h: (h.bitwiseAND(F.lit(KIND_BUCKETS - 1)) + F.lit(kind * KIND_BUCKETS)).cast("int")
-    ends = F.transform(words, lambda w: F.xxhash64(F.substring(w, -2, 2)))
-    endings = _bind(ends, lambda e: _combine(e, e, 1, lambda a, b: bucket(2)(F.xxhash64(a, b))))
-    return F.when(F.size(words) > 1, F.concat(F.transform(hashes, bucket(0)), F.transform(pairs, bucket(1)), endings)
-                  ).otherwise(F.array().cast("array<int>"))
+    return hashes, pairs, _pairs(F.transform(words, lambda w: F.xxhash64(F.substring(w, -2, 2))))
+
+
+def _bucket(ngram: Column) -> Column:
+    """Bucket of an n-gram among those of its kind."""
+    return ngram.bitwiseAND(F.lit(KIND_BUCKETS - 1)).cast("int")
 
 
 def _hashes(words: Column) -> Column:
@@ -87,7 +87,7 @@ def _hashes(words: Column) -> Column:
 
 
 def _pairs(hashes: Column) -> Column:
-    return _combine(hashes, hashes, 1, lambda a, b: F.xxhash64(a, b))
+    return _bind(hashes, lambda h: _combine(h, h, 1, lambda a, b: F.xxhash64(a, b)))
 
 
 def _words(text: Column) -> Column:
@@ -110,8 +110,10 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_
     texts = _with_computed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
                            .select("trusted", "text"), words=_words(F.col("text")))
     texts = _with_computed(texts, hashes=_hashes(F.col("words")))
-    counts = (texts.select("trusted", F.explode(_ngrams(F.col("words"), F.col("hashes"), _pairs(F.col("hashes"))))
-                           .alias("bucket"))
+    kinds = _ngrams(F.col("words"), F.col("hashes"), _pairs(F.col("hashes")))
+    placed = lambda kind: lambda h: _bucket(h) + F.lit(kind * KIND_BUCKETS)
+    buckets = F.concat(*[F.transform(ngrams, placed(kind)) for kind, ngrams in enumerate(kinds)])
+    counts = (texts.select("trusted", F.explode(buckets).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted")).collect())
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for row in counts:
@@ -136,15 +138,13 @@ def measure(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     A null text has none of anything. Columns already named so are replaced.
     """
     docs = docs.drop(*MEASURES)
-    words, hashes, pairs, windows, ngrams = (
-        fresh_name(docs, n) for n in ("words", "hashes", "pairs", "windows", "ngrams"))
+    words, hashes, pairs, windows = (fresh_name(docs, n) for n in ("words", "hashes", "pairs", "windows"))
     text = F.coalesce(F.col("text"), F.lit(""))
-    table = F.lit(ratios)
+    ratio = lambda table: lambda total, h: total + F.get(table, _bucket(h))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     out = _with_computed(docs, **{words: _words(F.col("text"))})
     out = _with_computed(out, **{hashes: _hashes(F.col(words))})
     out = _with_computed(out, **{pairs: _pairs(F.col(hashes))})
-    out = _with_computed(out, **{ngrams: _ngrams(F.col(words), F.col(hashes), F.col(pairs))})
     fours = _combine(F.col(pairs), F.col(pairs), 2, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
     out = _with_computed(out, **{windows: _combine(fours, F.col(hashes), 4, lambda a, b: a.bitwiseXOR(b))})
     out = _with_computed(
@@ -155,8 +155,9 @@ def measure(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
         n_dup_lines=_bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         n_repeat_words=F.when(F.size(F.array_distinct(windows)) < F.size(windows), _covered(F.col(windows)))
         .otherwise(0).cast("long"),
-        log_ratio=F.aggregate(ngrams, F.lit(0.0), lambda total, k: total + F.get(table, k))
-        / F.greatest(F.size(pairs), F.lit(1)))
+        log_ratio=F.when(F.size(pairs) > 0, sum(
+            F.aggregate(ngrams, F.lit(0.0), ratio(F.lit(table))) for ngrams, table in zip(
+                _ngrams(F.col(words), F.col(hashes), F.col(pairs)), np.split(ratios, 3))) / F.size(pairs)).otherwise(0.0))
     return out.select(*docs.columns, *MEASURES)
 
 
