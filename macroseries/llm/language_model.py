@@ -192,6 +192,8 @@ def train(docs: DataFrame, training: str, text: str = "text", rate: float = 0.3)
                 part = slice(start, start + STEP)
                 _follow_gradient(weights, squares, seen, bias, features[:, part], target[part], rate)
         rows = np.flatnonzero(seen)
+        if not len(rows):
+            return  # this task had no text to learn from
         yield pd.DataFrame({"row": rows, "seen": seen[rows], "weight": list(weights[rows] * seen[rows, None])})
 
     mean = [(F.sum(F.col("weight")[i]) / F.sum("seen")).cast("float").alias(f"w{i}") for i in range(CLASSES)]

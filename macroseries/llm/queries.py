@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.llm import (byte_bpe, html_text, language_id, language_model, neighbours, packing,
-                             quality_rules, secret_scan, simhash)
+from macroseries.llm import (bpe_automaton, byte_bpe, html_text, language_id, language_model, merkle, neighbours,
+                             packing, quality_rules, secret_scan, simhash, token_alignment)
+from macroseries.session import materialise
 from macroseries.sources.tables import table_path
 
 
@@ -103,3 +105,43 @@ def page_texts(spark: SparkSession, directory: str) -> DataFrame:
     pages = _table(spark, directory, "pages")
     text = html_text.extract(F.col("html"), html_text.train(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def automaton_round_trip(spark: SparkSession, directory: str) -> DataFrame:
+    """Digests of every document's token ids by the automaton, and of the text they decode to."""
+    vocabulary_file = vocabulary("byte_bpe_50k.json")
+    encoded = _table(spark, directory, "documents").select(
+        "doc_id", bpe_automaton.encode(F.col("text"), vocabulary_file).alias("ids"))
+    return encoded.select("doc_id", "ids", bpe_automaton.decode(F.col("ids"), vocabulary_file).alias("decoded")).select(
+        "doc_id", byte_bpe.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, directory: str) -> DataFrame:
+    """Merkle proof of every document, checked for a copy in which a fifth of them were altered.
+
+    An altered text has its capital letters A to Z in lower case.
+    """
+    docs = _table(spark, directory, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaf = lambda text: merkle.row_digest(*map(F.col, docs.columns[:-1]), text)
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"),
+                         F.when(fold(5) == 0, leaf(lower)).alias("altered"))
+    found = merkle.manifest(materialise(leaves, "leaves"), "source", "doc_id", "leaf")
+    folded = merkle.fold(F.coalesce("altered", "leaf"), F.col("proof"))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, directory: str) -> DataFrame:
+    """Every document's groups of tokens that two vocabularies end together, and how common their links are."""
+    found = token_alignment.align(F.col("text"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    aligned = materialise(
+        _table(spark, directory, "documents").select("doc_id", found.alias("found"))
+        .select("doc_id", "found.n_a", "found.n_b", F.size("found.links").cast("long").alias("n_links"),
+                F.when(F.col("found.n_a") > 0, F.sha2("found.groups", 256)).otherwise("").alias("groups_sha256"),
+                "found.links"), "aligned")
+    weighed = token_alignment.weigh(aligned, token_alignment.count_links(aligned))
+    return weighed.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best",
+                          "count_sum", "groups_sha256")

@@ -197,3 +197,11 @@ def test_lists_of_an_article_stay_though_other_pages_have_only_menus(spark, arou
     pages = spark.createDataFrame([(f"<html><body>{menu}<article>{body}</article><footer>Foot</footer></body></html>",)] * 200, "html string")
     text = html_text.main_text(f"<html><body>{menu}{article}<footer>Foot</footer></body></html>", html_text.train(pages))
     assert text.split("\n")[-3:] == items and "Menu" not in text
+
+
+@pytest.mark.parametrize("texts, trained", [(0, 0), (40, 2), (3, 0)])
+def test_language_model_takes_tasks_without_training_text(spark, texts, trained):
+    rows = [(i, f"some words {i}", i < trained) for i in range(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(8, "doc_id")
+    scored = language_model.score(docs, language_model.train(docs, "training")).collect()
+    assert len(scored) == texts and all(r["n_tokens"] == 4 and r["score"] < 0 for r in scored)
