@@ -23,27 +23,9 @@ from macroseries.schemas import ANNUAL_PCT, FX_RATE, GOLD_CLOSE, INDEX_LEVEL
 # Wide decimal used while parsing: 20 integer and 18 fractional digits.
 WIDE = T.DecimalType(38, 18)
 
-_INDEX_BODY = T.StructType([
-    T.StructField("success", T.BooleanType()),
-    T.StructField("history", T.ArrayType(T.StructType([
-        T.StructField("date", T.StringType()),
-        T.StructField("value", WIDE),
-    ]))),
-])
-_GOLD_BODY = T.StructType([
-    T.StructField("price_close", WIDE),
-    T.StructField("close", WIDE),
-    T.StructField("price", WIDE),
-])
-_INDICATOR_RECORD = T.StructType([
-    T.StructField("country", T.StructType([T.StructField("id", T.StringType())])),
-    T.StructField("date", T.StringType()),
-    T.StructField("value", WIDE),
-])
 
-
-def _elements(text: Column) -> Column:
-    """Elements of a text that is one whole JSON array; null for any other text.
+def _whole(text: Column, kind: str) -> Column:
+    """A text that is one whole JSON value, as ``kind``; null for any other text.
 
     A parser stops at the end of the first value. Inside brackets, text after
     that value makes the whole invalid or adds a second element.
@@ -51,13 +33,21 @@ def _elements(text: Column) -> Column:
     whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     # Inside a function over a one-element array the text is parsed only once.
     return F.get(F.transform(F.array(whole), lambda w: F.when(
-        F.try_variant_get(w, "$[1]", "variant").isNull(), F.try_variant_get(w, "$[0]", "array<variant>"))), F.lit(0))
+        F.try_variant_get(w, "$[1]", "variant").isNull(), F.try_variant_get(w, "$[0]", kind))), F.lit(0))
+
+
+def _elements(text: Column) -> Column:
+    """Elements of a text that is one whole JSON array; null for any other text."""
+    return _whole(text, "array<variant>")
+
 
+def _with_object(responses: DataFrame, *columns: str) -> DataFrame:
+    """The given columns and ``body``, the fields of replies that are one whole JSON object.
 
-def _is_json_object(text: Column) -> Column:
-    # The keys are those of the first value; in brackets it must also be the last.
-    return F.json_object_keys(text).isNotNull() & (
-        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    The output of a generator is worked out once a row, however often it is used.
+    """
+    fields = F.explode(F.array(_whole(F.col("body"), "map<string,variant>")))
+    return responses.select(*columns, fields.alias("body")).filter(F.col("body").isNotNull())
 
 
 def _number(value: Column, path: str) -> Column:
@@ -159,16 +149,15 @@ def gold_from_json(responses: DataFrame) -> DataFrame:
     is the first of ``price_close`` and ``close`` that is present and not
     zero, else ``price``.
     """
-    keys = F.json_object_keys("body")
-    body = F.from_json("body", _GOLD_BODY)
-    price = F.coalesce(F.nullif(body["price_close"], F.lit(0)),
-                       F.nullif(body["close"], F.lit(0)),
-                       body["price"])
-    rows = (responses
-            .filter(_is_json_object(F.col("body")) & ~F.array_contains(keys, "error"))
+    def price(name: str) -> Column:
+        return _number(F.col("body")[name], "$")
+
+    found = F.coalesce(F.nullif(price("price_close"), F.lit(0)), F.nullif(price("close"), F.lit(0)), price("price"))
+    rows = (_with_object(responses, "response_id", "req_date", "fetched_at")
+            .filter(~F.map_contains_key("body", "error"))
             .select("response_id",
                     F.col("req_date").alias("price_date"),
-                    price.cast(GOLD_CLOSE).alias("close_usd"),
+                    found.cast(GOLD_CLOSE).alias("close_usd"),
                     F.lit("goldapi").alias("source"),
                     "fetched_at")
             .filter(F.col("close_usd").isNotNull()))
@@ -188,7 +177,7 @@ def gold_from_csv(lines: DataFrame) -> DataFrame:
     Line 1 of each file is the header; ``Date`` and ``Close`` are found by
     name, so column order does not matter, and a header without them is an
     error. Fields may be quoted. Blank lines and lines missing either field are
-    dropped.
+    dropped; a date or close that can't be read, or is too large, is an error.
     """
     lines = lines.dropDuplicates(["file_name", "line_no"])
     names = _csv_fields(F.col("line"))
@@ -205,33 +194,30 @@ def gold_from_csv(lines: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return F.trim(F.try_element_at(fields, F.array_position("names", name).cast("int")))
 
+    def read(text: Column, value: Column) -> Column:
+        return F.coalesce(value, F.raise_error(F.concat(
+            F.lit("can't read "), text, F.lit(" in line "), F.col("line_no").cast("string"), F.lit(" of "), "file_name")))
+
     date_txt, close_txt = field("Date"), field("Close")
     return (data
             .filter((F.length(date_txt) > 0) & (F.length(close_txt) > 0))
             .select("file_name", "line_no",
-                    _iso_date(date_txt).alias("price_date"),
-                    close_txt.try_cast(WIDE).cast(GOLD_CLOSE).alias("close_usd"),
-                    F.lit("stooq").alias("source"))
-            .filter(F.col("price_date").isNotNull() & F.col("close_usd").isNotNull()))
+                    read(date_txt, _iso_date(date_txt)).alias("price_date"),
+                    read(close_txt, close_txt.try_cast(WIDE)).cast(GOLD_CLOSE).alias("close_usd"),
+                    F.lit("stooq").alias("source")))
 
 
 # -------------------------------------------------------------- index replies
 
 def index_rows(responses: DataFrame) -> DataFrame:
     """Successful index replies, one row per history element, full precision."""
-    body = F.from_json("body", _INDEX_BODY)
-    exploded = (responses
-                .filter(_is_json_object(F.col("body")))
-                .select("response_id", "index_code", "req_from", "req_to", "fetched_at",
-                        body.alias("b"))
-                .filter(F.col("b.success"))
-                .select("response_id", "index_code", "req_from", "req_to", "fetched_at",
-                        F.posexplode("b.history").alias("pos", "el")))
-    rows = (exploded
-            .select("response_id", "index_code", "req_from", "req_to",
-                    _iso_date(F.col("el.date")).alias("index_date"),
-                    F.col("el.value").alias("asi_value"),
-                    "fetched_at", "pos")
+    columns = ("response_id", "index_code", "req_from", "req_to", "fetched_at")
+    success, history = F.col("body")["success"], F.col("body")["history"]
+    rows = (_with_object(responses, *columns)
+            .filter((F.schema_of_variant(success) == "BOOLEAN") & F.try_variant_get(success, "$", "boolean"))
+            .select(*columns, F.posexplode(F.try_variant_get(history, "$", "array<variant>")).alias("pos", "el"))
+            .select(*columns, "pos", _iso_date(F.try_variant_get("el", "$.date", "string")).alias("index_date"),
+                    _number(F.col("el"), "$.value").alias("asi_value"))
             .filter(F.col("asi_value").isNotNull() & F.col("index_date").isNotNull()))
     return _latest_per(rows, ["response_id", "index_date"], F.col("pos")).drop("pos")
 
@@ -251,23 +237,14 @@ def indicator_rows(responses: DataFrame, indicator: str) -> DataFrame:
     A page body is ``[metadata, [records]]``; error pages are a single
     element and give nothing, as do records with a null value.
     """
-    records = F.get_json_object("body", "$[1]")
-    exploded = (responses
-                .filter((F.col("indicator") == indicator)
-                        & _elements(F.col("body")).isNotNull() & (F.json_array_length("body") >= 2))
-                .withColumn("_records", records)
-                .filter(_elements(F.col("_records")).isNotNull())
-                .select("response_id", "fetched_at",
-                        F.posexplode(F.from_json("_records", T.ArrayType(_INDICATOR_RECORD)))
-                        .alias("pos", "rec")))
-    rows = (exploded
-            .select("response_id",
-                    F.col("rec.country.id").alias("country"),
-                    F.col("rec.date").try_cast("int").alias("year"),
-                    F.col("rec.value").alias("value"),
-                    "fetched_at", "pos")
-            .filter(F.col("value").isNotNull() & F.col("country").isNotNull()
-                    & F.col("year").isNotNull()))
+    records = F.try_variant_get(F.get(_elements(F.col("body")), F.lit(1)), "$", "array<variant>")
+    rows = (responses.filter(F.col("indicator") == indicator)
+            .select("response_id", "fetched_at", F.posexplode(records).alias("pos", "rec"))
+            .select("response_id", "fetched_at", "pos",
+                    F.try_variant_get("rec", "$.country.id", "string").alias("country"),
+                    F.try_variant_get("rec", "$.date", "string").try_cast("int").alias("year"),
+                    _number(F.col("rec"), "$.value").alias("value"))
+            .filter(F.col("value").isNotNull() & F.col("country").isNotNull() & F.col("year").isNotNull()))
     return _latest_per(rows, ["response_id", "country", "year"], F.col("pos")).drop("pos")
 
 

@@ -24,5 +24,8 @@ def table_path(directory: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
-    """Read ``<directory>/<name>.parquet`` with the table's declared schema."""
-    return conform_columns(spark.read.parquet(table_path(directory, name)), name)
+    """Read ``<directory>/<name>.parquet`` with the table's declared schema.
+
+    Nothing is inferred from the files; one that holds other types fails the read.
+    """
+    return spark.read.schema(ALL_TABLES[name]).parquet(table_path(directory, name))

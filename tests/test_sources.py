@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from macroseries.plans import loads
+from macroseries.schemas import GOLD_CSV_LINES, GOLD_RESPONSES, INDEX_RESPONSES, INDICATOR_RESPONSES
 from macroseries.sources import replies
 
 D = dt.date
@@ -146,3 +147,38 @@ def test_gold_csv_may_quote_headers_and_fields(spark):
     assert [(r.line_no, str(r.close_usd)) for r in out] == [(2, "1401.50")]
     with pytest.raises(Exception, match="no Date or Close"):
         replies.gold_from_csv(spark.createDataFrame([("b", 1, "Day,Close"), ("b", 2, "x,1")], schema)).collect()
+
+
+@pytest.mark.parametrize("body, price", [
+    ('{"price_close":0,"close":1.005,"price":9}', "1.01"), ('{"price_close":null,"price":0}', "0.00"),
+    ('{"price_close":1e21,"price":3}', None), ('{"price_close":2,"price":1e21}', "2.00")])
+def test_a_gold_price_too_large_is_an_error_and_never_replaced(spark, body, price):
+    rows = replies.gold_from_json(spark.createDataFrame([(1, dt.date(2026, 1, 2), body, T0)], GOLD_RESPONSES))
+    if price is None:
+        with pytest.raises(Exception, match="out of range"):
+            rows.collect()
+    else:
+        assert [str(r.close_usd) for r in rows.collect()] == [price]
+
+
+def test_odd_elements_of_index_and_annual_replies_cost_only_themselves(spark):
+    day = dt.date(2026, 1, 2)
+    history = '{"success":true,"history":[5,{"date":"2026-01-02","value":%s},null,{"date":"2026-01-03","value":7}]}'
+    index = lambda value: replies.index_from_json(spark.createDataFrame([(1, "X", day, day, history % value, T0)], INDEX_RESPONSES))
+    assert sorted(str(r.asi_value) for r in index("1.005").collect()) == ["1.01", "7.00"]
+    with pytest.raises(Exception, match="out of range"):
+        index("1e21").collect()
+    page = '[{"page":1},["x",{"country":{"id":"NG"},"date":"2025","value":%s},{"country":{"id":"NG"},"date":"2024","value":1}]]'
+    annual = lambda kind, value: spark.createDataFrame([(1, kind, "NG", 1, page % value, T0)], INDICATOR_RESPONSES)
+    found = replies.inflation_from_json(annual("inflation", "13.123456789012345")).collect()
+    assert {r.year: str(r.inflation) for r in found} == {2025: "13.12345678901235", 2024: "1.00000000000000"}
+    with pytest.raises(Exception, match="out of range"):
+        replies.deposit_rates_from_json(annual("deposit_rate", "1e21")).collect()
+
+
+@pytest.mark.parametrize("close", ["abc", "1e24"])
+def test_a_csv_close_that_cannot_be_stored_is_an_error(spark, close):
+    # Made-up lines that no feed should send.
+    lines = [("f", 1, "Date,Close"), ("f", 2, f"2026-01-02,{close}")]
+    with pytest.raises(Exception, match="can't read"):
+        replies.gold_from_csv(spark.createDataFrame(lines, GOLD_CSV_LINES)).collect()
