@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -298,18 +299,25 @@ def run_initial_backfill(spark: SparkSession, source_dir: str, store: TableStore
 def initial_backfill(spark, source_dir, start: dt.date = loads.HISTORY_START,
                      end: dt.date = loads.RUN_DATE - dt.timedelta(days=1),
                      run_date: dt.date = loads.RUN_DATE,
-                     loaded_at: dt.datetime = loads.LOAD_TIME):
+                     loaded_at: dt.datetime = loads.LOAD_TIME, store: TableStore | None = None):
     """All five history loads onto the given warehouse tables, with table sizes."""
-    store = _store(spark, source_dir, "initial_backfill")
+    store = store or _store(spark, source_dir, "initial_backfill")
     return run_initial_backfill(spark, source_dir, store, start, end, run_date, loaded_at)
 
 
+def _publish_marts(store: TableStore, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish marts side by side, each sorted by its key, and drop versions before the last."""
+    written = store.publish_all({name: (lambda df=df: df) for name, df in built.items()}, orders=marts.MART_KEYS)
+    for name in written:
+        store.drop_superseded(name)
+    return written
+
+
 def run_refresh_marts(spark: SparkSession, raw: dict[str, DataFrame],
                       store: TableStore) -> DataFrame:
     """Rebuild and publish all nine marts; returns ``(mart, row_count)``."""
-    built = marts.build_marts(raw)
-    written = store.publish_all({name: (lambda df=df: df) for name, df in built.items()})
-    counts = [(name, written[name].count()) for name in built]
+    written = _publish_marts(store, marts.build_marts(raw))
+    counts = [(name, written[name].count()) for name in marts.MARTS]
     return spark.createDataFrame(counts, "mart string, row_count bigint")
 
 
@@ -345,9 +353,12 @@ def run_daily(spark: SparkSession, source_dir: str, store: TableStore,
     """
     raw = run_daily_loads(spark, source_dir, store, run_date, loaded_at)
     raw["markets"] = read_table(spark, source_dir, "markets")
-    built = store.publish_all({name: (lambda df=df: df)
-                               for name, df in marts.build_marts(raw).items()})
-    report = quality.quality_report(quality.all_models(raw, built), raw["markets"])
+    counting = {name: quality.counting(name, df) for name, df in marts.build_marts(raw).items()}
+    built = _publish_marts(store, {name: df for name, (df, _) in counting.items()})
+    report = quality.quality_report(quality.all_models(raw, built), raw["markets"],
+                                    {name: seen for name, (_, seen) in counting.items()})
+    for name in RAW:
+        store.drop_superseded(name)
     return store.publish("quality_report", report)
 
 
@@ -378,43 +389,49 @@ def catch_up_loads(spark, source_dir, first: dt.date = dt.date(2026, 6, 20), las
 
 
 def run_daily_etl(spark, source_dir, run_date: dt.date = loads.RUN_DATE,
-                  loaded_at: dt.datetime = loads.LOAD_TIME):
-    """The daily job on the given warehouse tables; returns the check report."""
-    return run_daily(spark, source_dir, _store(spark, source_dir, "daily_etl"), run_date,
-                     loaded_at)
+                  loaded_at: dt.datetime = loads.LOAD_TIME, store: TableStore | None = None):
+    """The daily job; returns the check report.
+
+    With a lasting ``store``, each day works on the tables that the day before left.
+    """
+    return run_daily(spark, source_dir, store or _store(spark, source_dir, "daily_etl"), run_date, loaded_at)
 
 
 # ---------------------------------------------------------------- streaming
 
-def _stream(spark, source_dir, table: str) -> DataFrame:
-    store = _store(spark, source_dir, f"stream_{table}", ())
+def _stream(spark, source_dir, table: str, store: TableStore | None) -> DataFrame:
+    """Apply what has landed since the last call on the same store.
+
+    Without one, that is the lasting store of the source folder's streams.
+    """
+    store = store or TableStore(spark, _lasting_root(spark, source_dir, "streams"))
     store.seeds[stream_ops.tracked_spec(RAW_TABLES[table]).name] = table_path(source_dir, table)
     return stream_ops.run_stream_upsert(spark, source_dir, store, table)
 
 
-def stream_fx_upsert(spark, source_dir):
+def stream_fx_upsert(spark, source_dir, store: TableStore | None = None):
     """Landed FX replies applied to exchange_rates as a file stream."""
-    return _stream(spark, source_dir, "exchange_rates")
+    return _stream(spark, source_dir, "exchange_rates", store)
 
 
-def stream_index_upsert(spark, source_dir):
+def stream_index_upsert(spark, source_dir, store: TableStore | None = None):
     """Landed index replies applied to share_index as a file stream."""
-    return _stream(spark, source_dir, "share_index")
+    return _stream(spark, source_dir, "share_index", store)
 
 
-def stream_gold_upsert(spark, source_dir):
+def stream_gold_upsert(spark, source_dir, store: TableStore | None = None):
     """Landed gold replies applied to gold_prices as a file stream."""
-    return _stream(spark, source_dir, "gold_prices")
+    return _stream(spark, source_dir, "gold_prices", store)
 
 
-def stream_inflation_upsert(spark, source_dir):
+def stream_inflation_upsert(spark, source_dir, store: TableStore | None = None):
     """Landed inflation pages applied to inflation as a file stream."""
-    return _stream(spark, source_dir, "inflation")
+    return _stream(spark, source_dir, "inflation", store)
 
 
-def stream_interest_rates_upsert(spark, source_dir):
+def stream_interest_rates_upsert(spark, source_dir, store: TableStore | None = None):
     """Landed deposit-rate pages applied to interest_rates as a file stream."""
-    return _stream(spark, source_dir, "interest_rates")
+    return _stream(spark, source_dir, "interest_rates", store)
 
 
 # -------------------------------------------------------------- staging views
@@ -588,17 +605,21 @@ def ordered_page(spark, source_dir, limit: int = 1000):
 
 # -------------------------------------------------------------------- marts
 
+def _lasting_root(spark: SparkSession, source_dir: str, label: str) -> str:
+    """Folder that belongs to a source folder, from run to run."""
+    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/macroseries/{label}-{name}"
+
+
 def _warehouse(spark: SparkSession, source_dir: str) -> TableStore:
     """The lasting store of a source folder, where its marts are published."""
-    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return TableStore(spark, f"{shared_dir(spark)}/macroseries/warehouse-{name}",
-                      {n: table_path(source_dir, n) for n in RAW})
+    return TableStore(spark, _lasting_root(spark, source_dir, "warehouse"), {n: table_path(source_dir, n) for n in RAW})
 
 
 def _mart(spark, source_dir, name: str, store: TableStore | None) -> DataFrame:
     """Build one mart and publish it in place of its previous version."""
     store = store or _warehouse(spark, source_dir)
-    return store.publish(name, marts.build_mart(name, _raw(spark, source_dir)))
+    return _publish_marts(store, {name: marts.build_mart(name, _raw(spark, source_dir))})[name]
 
 
 def _published(spark, source_dir, store: TableStore | None, *names: str) -> list[DataFrame]:
@@ -801,6 +822,51 @@ def quality_report_published(spark, source_dir, store: TableStore | None = None)
     return quality.quality_report(dict(zip(marts.MARTS, published)), read_table(spark, source_dir, "markets"))
 
 
+def fx_rate_versions(spark, source_dir):
+    """Every rate ever known for a currency pair and day, and when it was."""
+    return insights.fx_rate_versions(read_table(spark, source_dir, "fx_responses"))
+
+
+def asset_setbacks(spark, source_dir):
+    """Every fall of dollars, gold and shares below an earlier peak, per country."""
+    return insights.asset_setbacks(flagship(spark, source_dir))
+
+
+def balanced_portfolio(spark, source_dir):
+    """Daily worth of a mix of dollars, gold and shares that is evened out every year."""
+    return insights.balanced_portfolio(flagship(spark, source_dir))
+
+
+def quarantine_replies(spark, source_dir, store: TableStore | None = None):
+    """Set faulty replies aside, with their bodies, in the table ``quarantine``; returns why each is there."""
+    store = store or _store(spark, source_dir, "quarantine", ())
+    faulty = replies.faulty_replies(*_read(spark, source_dir, "fx_responses", "gold_responses", "index_responses",
+                                           "indicator_responses"))
+    return store.publish("quarantine", faulty).select("feed", "response_id", "reason")
+
+
+def published_corrections(spark, source_dir, store: TableStore | None = None):
+    """Figures of the marts that catching up on missed loads changes.
+
+    Publishes the marts, catches up on the loads, publishes again and compares.
+    Only the current version of each mart is left.
+    """
+    store = store or _store(spark, source_dir, "corrections")
+
+    def publish() -> dict[str, DataFrame]:
+        raw = {name: store.read(name) for name in RAW} | {"markets": read_table(spark, source_dir, "markets")}
+        return _publish_marts(store, marts.build_marts(raw))
+
+    before = publish()
+    catch_up_loads(spark, source_dir, store=store)
+    after = publish()
+    changes = [insights.corrected_figures(name, key, before[name], after[name]) for name, key in marts.MART_KEYS.items()]
+    found = store.publish("corrections", reduce(DataFrame.unionByName, changes))
+    for name in marts.MARTS:
+        store.drop_superseded(name, keep=1)
+    return found
+
+
 def flagship(spark, source_dir):
     """The daily comparison of cash held in dollars, gold or equities, all countries."""
     m, fx, gold, index, _, _ = _clean(spark, source_dir)

@@ -325,6 +325,19 @@ def asset_correlation(markets: DataFrame, fx: DataFrame, gold: DataFrame,
                      F.col("n_rows").alias("months_used"))
 
 
+# Key of each mart, series before date. Published marts are sorted by it.
+MART_KEYS: dict[str, tuple[str, ...]] = {
+    "purchasing_power": ("country", "year"),
+    "fx_history": (*PAIR, "month"),
+    "real_savings_return": ("country", "year"),
+    "returns_comparison": ("country", "price_date"),
+    "fx_volatility": (*PAIR, "rate_date"),
+    "gold_in_local_currency": ("target_currency", "price_date"),
+    "index_drawdown": ("index_code", "index_date"),
+    "annual_summary": ("country", "year"),
+    "asset_correlation": ("country",),
+}
+
 # Each mart as a function of markets, fx, gold, index, inflation and deposits.
 MARTS: dict[str, Callable[..., DataFrame]] = {
     "purchasing_power": lambda m, fx, g, ix, inf, dep: purchasing_power(inf),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from macroseries.operators import staging
@@ -111,7 +111,20 @@ def _duplicated_keys(groups: DataFrame, columns: tuple[str, ...]) -> Column:
     return F.count_if(_present(columns) & (F.col("_n") > 1))
 
 
-def check_model(model: str, df: DataFrame, checks: list[Check]) -> list[DataFrame]:
+def _row_checks(checks: list[Check]) -> list[Check]:
+    """Checks that look at one row at a time."""
+    return [c for c in checks if c.kind in ("not_null", "accepted_range")]
+
+
+def counting(model: str, df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df``, and the failures of its model's row checks once it has been written."""
+    seen = Observation(model)
+    failing = [F.count_if(_failing(c)).alias(f"c{i}") for i, c in enumerate(_row_checks(MODEL_CHECKS[model]))]
+    return df.observe(seen, *failing), seen
+
+
+def check_model(model: str, df: DataFrame, checks: list[Check], counted: Observation | None = None
+                ) -> list[DataFrame]:
     """Result rows of one model's checks, as small DataFrames.
 
     The row checks (not-null, ranges) ride along with the
@@ -120,9 +133,15 @@ def check_model(model: str, df: DataFrame, checks: list[Check]) -> list[DataFram
     aggregation), and one global aggregation over the groups gives every
     count. So the model is read once for all of them. Each further
     uniqueness check, and each check of accepted values, is one more aggregation. A model without a
-    uniqueness check is counted in a single global aggregation.
+    uniqueness check is counted in a single global aggregation. Row checks that
+    were ``counted`` while the model was written need no reading at all.
     """
-    row_checks = [c for c in checks if c.kind in ("not_null", "accepted_range")]
+    row_checks = _row_checks(checks)
+    known = []
+    if counted is not None:
+        rows = [_row(model, c, F.lit(counted.get[f"c{i}"])) for i, c in enumerate(row_checks)]
+        known = [df.sparkSession.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")]
+        row_checks = []
     unique = [c for c in checks if c.kind == "unique"]
     failing = [F.count_if(_failing(c)).alias(f"_c{i}") for i, c in enumerate(row_checks)]
     if unique:
@@ -133,10 +152,12 @@ def check_model(model: str, df: DataFrame, checks: list[Check]) -> list[DataFram
                             _duplicated_keys(groups, first.columns).alias("_u"))
         rows = [_row(model, c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)]
         rows.append(_row(model, first, F.col("_u")))
-    else:
+    elif row_checks:
         totals = df.agg(*failing)
         rows = [_row(model, c, F.col(f"_c{i}")) for i, c in enumerate(row_checks)]
-    parts = [totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")] if rows else []
+    else:
+        rows = []
+    parts = known + ([totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")] if rows else [])
     for c in checks:
         if c.kind == "accepted_values":
             parts.append(df.where(_failing(c)).agg(F.count_distinct(c.columns[0]).alias("_f"))
@@ -148,10 +169,12 @@ def check_model(model: str, df: DataFrame, checks: list[Check]) -> list[DataFram
     return parts
 
 
-def quality_report(models: dict[str, DataFrame], markets: DataFrame) -> DataFrame:
+def quality_report(models: dict[str, DataFrame], markets: DataFrame,
+                   counted: dict[str, Observation] | None = None) -> DataFrame:
     """Run every declared check on the given models; one row per check.
 
-    Currency codes are accepted if a row of ``markets`` has them.
+    Currency codes are accepted if a row of ``markets`` has them. ``counted`` has
+    what ``counting`` gave for models that have been written since.
 
     ``failures`` counts failing rows (for uniqueness, repeated keys; for accepted values, distinct other values) and
     ``passed`` is true when there are none.
@@ -161,7 +184,7 @@ def quality_report(models: dict[str, DataFrame], markets: DataFrame) -> DataFram
     for model, checks in MODEL_CHECKS.items():
         if model in models:
             checks = [replace(c, values=known) if c.values == MARKET_CURRENCIES else c for c in checks]
-            parts.extend(check_model(model, models[model], checks))
+            parts.extend(check_model(model, models[model], checks, (counted or {}).get(model)))
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)

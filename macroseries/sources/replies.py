@@ -14,6 +14,8 @@ away from zero, never on a binary floating-point approximation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,15 +52,16 @@ def _with_object(responses: DataFrame, *columns: str) -> DataFrame:
     return responses.select(*columns, fields.alias("body")).filter(F.col("body").isNotNull())
 
 
-def _number(value: Column, path: str) -> Column:
+def _number(value: Column, path: str, too_large: Column | None = None) -> Column:
     """A JSON number as a decimal; null for anything else, quoted numbers too.
 
-    A number too large for the decimal raises an error, as it must not vanish.
+    A number too large for the decimal becomes ``too_large`` if that is given, else
+    it raises an error, as it must not vanish.
     """
     kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
     return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.coalesce(
         F.try_variant_get(value, path, WIDE.simpleString()),
-        F.raise_error(F.concat(F.lit("number out of range: "), F.try_variant_get(value, path, "string")))))
+        too_large if too_large is not None else F.raise_error(F.concat(F.lit("number out of range: "), F.try_variant_get(value, path, "string")))))
 
 
 def _iso_date(text: Column) -> Column:
@@ -141,6 +144,12 @@ def fx_series_from_json(responses: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- gold replies
 
+def _gold_price(fields: Column, too_large: Column | None = None) -> Column:
+    """The first of two closes that is present and not zero, else the price."""
+    close, other, price = (_number(fields[name], "$", too_large) for name in ("price_close", "close", "price"))
+    return F.coalesce(F.nullif(close, F.lit(0)), F.nullif(other, F.lit(0)), price)
+
+
 def gold_from_json(responses: DataFrame) -> DataFrame:
     """Parse gold price replies into one dated close per usable reply.
 
@@ -149,15 +158,11 @@ def gold_from_json(responses: DataFrame) -> DataFrame:
     is the first of ``price_close`` and ``close`` that is present and not
     zero, else ``price``.
     """
-    def price(name: str) -> Column:
-        return _number(F.col("body")[name], "$")
-
-    found = F.coalesce(F.nullif(price("price_close"), F.lit(0)), F.nullif(price("close"), F.lit(0)), price("price"))
     rows = (_with_object(responses, "response_id", "req_date", "fetched_at")
             .filter(~F.map_contains_key("body", "error"))
             .select("response_id",
                     F.col("req_date").alias("price_date"),
-                    found.cast(GOLD_CLOSE).alias("close_usd"),
+                    _gold_price(F.col("body")).cast(GOLD_CLOSE).alias("close_usd"),
                     F.lit("goldapi").alias("source"),
                     "fetched_at")
             .filter(F.col("close_usd").isNotNull()))
@@ -260,3 +265,74 @@ def deposit_rates_from_json(responses: DataFrame) -> DataFrame:
     return indicator_rows(responses, "deposit_rate").select(
         "response_id", "country", "year", F.lit("deposit").alias("rate_type"),
         F.col("value").cast(ANNUAL_PCT).alias("rate_pct"), "fetched_at")
+
+
+# ------------------------------------------------------------- faulty replies
+
+def _fault(failed: Column, malformed: Column, too_large: Column, no_rate: Column | None = None) -> Column:
+    """The first fault that applies, or null."""
+    found = F.when(failed, "failed").when(malformed, "malformed")
+    if no_rate is not None:
+        found = found.when(no_rate, "no_rate")
+    return found.when(too_large, "too_large")
+
+
+def _beyond(value: Column, kind: T.DecimalType) -> Column:
+    """Whether a number, once rounded, has too many digits for ``kind``."""
+    return F.coalesce(F.abs(F.round(value, kind.scale)) >= 10 ** (kind.precision - kind.scale), F.lit(False))
+
+
+def faulty_replies(fx: DataFrame, gold: DataFrame, index: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Landed replies that can't be loaded: (feed, response_id, reason, fetched_at, body).
+
+    - ``failed``: no body, or one that reports a failure.
+    - ``malformed``: not one whole JSON value of the feed's kind.
+    - ``no_rate``: an exchange rate reply without a usable rate.
+    - ``too_large``: a value that its table can't hold.
+
+    A reply without news, such as that of a closed day, is no fault. Copies of a
+    reply count once.
+    """
+    def checked(replies: DataFrame, feed: str, kind: str, fault: Callable[[Column], Column]) -> DataFrame:
+        """Faults of a feed; ``fault`` takes the parsed body, which is parsed once."""
+        parsed = F.explode(F.array(F.struct(_whole(F.col("body"), kind).alias("value"))))
+        return (replies.select("*", parsed.alias("parsed")).withColumn("reason", fault(F.col("parsed")["value"]))
+                .where(F.col("reason").isNotNull())
+                .select(F.lit(feed).alias("feed"), "response_id", "reason", "fetched_at", "body")
+                .dropDuplicates(["response_id"]))
+
+    no_body = F.col("body").isNull()
+    huge = F.lit("1e19").cast(WIDE)  # stands for every number that the decimal can't hold
+
+    def fx_fault(elements: Column) -> Column:
+        daily, dated = F.col("req_date").isNotNull(), F.col("req_from").isNotNull()
+        rate = lambda el: F.when(daily | (dated & _iso_date(F.try_variant_get(el, "$.date", "string")).isNotNull()),
+                                 _number(el, "$.rate", huge))
+        asked = F.when(daily, F.slice(elements, 1, 1)).otherwise(elements)
+        return _fault(no_body, elements.isNull(), F.exists(asked, lambda el: _beyond(rate(el), FX_RATE)),
+                      ~F.exists(asked, lambda el: rate(el).isNotNull()))
+
+    def gold_fault(fields: Column) -> Column:
+        return _fault(no_body, fields.isNull(),
+                      ~F.map_contains_key(fields, "error") & _beyond(_gold_price(fields, huge), GOLD_CLOSE))
+
+    def index_fault(fields: Column) -> Column:
+        success = F.coalesce((F.schema_of_variant(fields["success"]) == "BOOLEAN")
+                             & F.try_variant_get(fields["success"], "$", "boolean"), F.lit(False))
+        level = lambda el: F.when(_iso_date(F.try_variant_get(el, "$.date", "string")).isNotNull(),
+                                  _number(el, "$.value", huge))
+        history = F.try_variant_get(fields["history"], "$", "array<variant>")
+        return _fault(no_body | (fields.isNotNull() & ~success), fields.isNull(),
+                      F.exists(history, lambda el: _beyond(level(el), INDEX_LEVEL)))
+
+    def annual_fault(elements: Column) -> Column:
+        records = F.try_variant_get(F.get(elements, F.lit(1)), "$", "array<variant>")
+        known = lambda el: (F.try_variant_get(el, "$.country.id", "string").isNotNull()
+                            & F.try_variant_get(el, "$.date", "string").try_cast("int").isNotNull())
+        return _fault(no_body | (elements.isNotNull() & records.isNull()), elements.isNull(),
+                      F.exists(records, lambda el: known(el) & _beyond(_number(el, "$.value", huge), ANNUAL_PCT)))
+
+    return (checked(fx, "fx_responses", "array<variant>", fx_fault)
+            .unionByName(checked(gold, "gold_responses", "map<string,variant>", gold_fault))
+            .unionByName(checked(index, "index_responses", "map<string,variant>", index_fault))
+            .unionByName(checked(indicators, "indicator_responses", "array<variant>", annual_fault)))

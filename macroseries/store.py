@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,10 @@ from macroseries.session import shared_dir
 from macroseries.sources.tables import conform_columns
 
 _VERSION = re.compile(r"^v(\d{6,})$")
+# Row groups of this size let a reader skip most of a sorted table.
+ROW_GROUP_BYTES = 16 << 20
+# Versions written by this process, by table, oldest first.
+_written: dict[str, list[str]] = {}
 
 
 class TableStore:
@@ -40,7 +44,6 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
-        self.written: dict[str, list[str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, seeds: dict[str, str] | None = None) -> TableStore:
@@ -60,13 +63,13 @@ class TableStore:
         fs, found = self._fs_path(path)
         return fs.getFileStatus(found).getModificationTime()
 
-    def drop_superseded(self, name: str) -> None:
-        """Delete versions that this object wrote, but for the last two.
+    def drop_superseded(self, name: str, keep: int = 2) -> None:
+        """Delete versions that this process wrote, but for the last ``keep``.
 
-        A reader of the version before the current one is not disturbed.
+        With two, a reader of the version before the current one is not disturbed.
         """
-        versions = self.written.get(name, [])
-        while len(versions) > 2:
+        versions = _written.get(f"{self.root}/{name}", [])
+        while len(versions) > keep:
             fs, folder = self._fs_path(versions.pop(0))
             fs.delete(folder, True)
 
@@ -111,17 +114,23 @@ class TableStore:
         df = self.spark.read.parquet(location)
         return conform_columns(df, name) if declared else df
 
-    def publish(self, name: str, df: DataFrame, declared: bool = True) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it re-read."""
+    def publish(self, name: str, df: DataFrame, declared: bool = True, order: Sequence[str] = ()) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return it re-read.
+
+        Each file is sorted by the columns ``order``. A reader of few series or
+        dates then skips the row groups that can't hold them.
+        """
         taken = self._numbers(name, committed=False)
         number = (taken[-1] + 1) if taken else 1
         location = f"{self.root}/{name}/v{number:06d}"
-        df.write.mode("errorifexists").parquet(location)
-        self.written.setdefault(name, []).append(location)
+        rows = df.sortWithinPartitions(*order) if order else df
+        rows.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP_BYTES).parquet(location)
+        _written.setdefault(f"{self.root}/{name}", []).append(location)
         return self.read(name, declared)
 
     def publish_all(self, builds: dict[str, Callable[[], DataFrame]],
-                    declared: bool = True) -> dict[str, DataFrame]:
+                    declared: bool = True, orders: Mapping[str, Sequence[str]] | None = None
+                    ) -> dict[str, DataFrame]:
         """Build and publish independent tables at the same time.
 
         Each entry's DataFrame is built and written from its own thread, so
@@ -134,6 +143,6 @@ class TableStore:
         if not builds:
             return {}
         with ThreadPoolExecutor(max_workers=len(builds)) as pool:
-            futures = {name: pool.submit(lambda n=name, b=build: self.publish(n, b(), declared))
+            futures = {name: pool.submit(lambda n=name, b=build: self.publish(n, b(), declared, (orders or {}).get(n, ())))
                        for name, build in builds.items()}
         return {name: future.result() for name, future in futures.items()}

@@ -2,13 +2,14 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from macroseries.operators.merge import upsert
-from macroseries.plans import jobs, marts
+from macroseries.plans import jobs, marts, quality
 from macroseries.plans.insights import unanswered_fx_ranges
 from macroseries.schemas import FX_RESPONSES, INFLATION
-from macroseries.sources.tables import table_path
+from macroseries.sources.tables import read_table, table_path
 from macroseries.store import TableStore
 from pyspark.sql import functions as F
 from support import data_dir
@@ -85,3 +86,34 @@ def test_unanswered_ranges_join_over_weekends_and_end_at_answers(spark):
     assert [(r.from_date, r.to_date, r.days, r.last_fetched_at) for r in out] == [
         (D(2026, 6, 4), D(2026, 6, 8), 3, at + dt.timedelta(days=3)),
         (D(2026, 6, 10), D(2026, 6, 10), 1, at + dt.timedelta(days=1))]
+
+
+def test_daily_runs_build_on_one_another_and_count_checks_while_writing(spark, store):
+    source = data_dir("sf0.001")
+    sizes = []
+    for day in (D(2026, 6, 23), D(2026, 6, 24)):
+        report = jobs.run_daily_etl(spark, source, day, dt.datetime.combine(day, dt.time(6)), store).collect()
+        sizes.append(store.read("exchange_rates").count())
+    loaded = {r.loaded_at.date() for r in store.read("exchange_rates").select("loaded_at").distinct().collect()}
+    assert sizes[1] > sizes[0] and {D(2026, 6, 23), D(2026, 6, 24)} <= loaded
+    raw = {n: store.read(n) for n in jobs.RAW} | {"markets": read_table(spark, source, "markets")}
+    again = quality.quality_report(quality.all_models(raw), raw["markets"]).collect()
+    assert sorted(map(tuple, report)) == sorted(map(tuple, again))
+
+
+def test_a_page_of_one_series_skips_row_groups(spark, store, monkeypatch):
+    monkeypatch.setattr("macroseries.store.ROW_GROUP_BYTES", 16_384)
+    mart = jobs.fx_volatility(spark, data_dir("sf0.001"), store)
+    files = [pq.ParquetFile(f.removeprefix("file:")) for f in mart.inputFiles()]
+    groups = [f.metadata.row_group(i).column(1).statistics for f in files for i in range(f.metadata.num_row_groups)]
+    assert len(groups) > 5 and sum(g.min <= "NGN" <= g.max for g in groups) < len(groups) / 2
+
+
+def test_corrections_name_changed_figures_once(spark, store):
+    source = data_dir("sf0.001")
+    found = jobs.published_corrections(spark, source, store)
+    rows = found.collect()
+    assert rows and {r.mart for r in rows} <= set(marts.MARTS)
+    assert len({tuple(r)[:4] for r in rows}) == len(rows) and all(r.old_value != r.new_value for r in rows)
+    assert all(len(store.versions(name)) == 1 for name in marts.MARTS)
+    assert jobs.published_corrections(spark, source, store).count() == 0
