@@ -105,8 +105,10 @@ def test_a_page_of_one_series_skips_row_groups(spark, store, monkeypatch):
     monkeypatch.setattr("macroseries.store.ROW_GROUP_BYTES", 16_384)
     mart = jobs.fx_volatility(spark, data_dir("sf0.001"), store)
     files = [pq.ParquetFile(f.removeprefix("file:")) for f in mart.inputFiles()]
-    groups = [f.metadata.row_group(i).column(1).statistics for f in files for i in range(f.metadata.num_row_groups)]
-    assert len(groups) > 5 and sum(g.min <= "NGN" <= g.max for g in groups) < len(groups) / 2
+    groups = [f.metadata.row_group(i) for f in files for i in range(f.metadata.num_row_groups)]
+    ranges = [[g.column(i).statistics for i in range(2)] for g in groups]
+    read = sum(base.min <= "USD" <= base.max and target.min <= "NGN" <= target.max for base, target in ranges)
+    assert mart.columns[:2] == jobs.PAIR and 0 < read < len(groups) / 3
 
 
 def test_corrections_name_changed_figures_once(spark, store):
