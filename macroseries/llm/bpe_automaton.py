@@ -38,7 +38,7 @@ _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPA
 # White space and what follows it up to the next; no word crosses such a place.
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # A worker forgets the chunks it has encoded when it holds so many.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 700_000
 # So many characters are worked through together.
 BATCH_CHARS = 2_000_000
 
@@ -99,8 +99,11 @@ class Automaton:
         kept, self.after = np.unique([0, *after], return_inverse=True)
         self.after = self.after[1:]
         self.width = size
-        self.gaps = np.array([-1, *(i * size + c for i, k in enumerate(kept) for c in states[k][0])])
-        self.gap_ends = np.array([-1, *(i * size + c for i, k in enumerate(kept) for c in states[k][1])])
+        # Narrow numbers are found faster.
+        kind = np.int32 if len(kept) * size < 2**31 else np.int64
+        self.after, self.column = self.after.astype(kind), self.column.astype(kind)
+        self.gaps = np.array([-1, *(i * size + c for i, k in enumerate(kept) for c in states[k][0])], dtype=kind)
+        self.gap_ends = np.array([-1, *(i * size + c for i, k in enumerate(kept) for c in states[k][1])], dtype=kind)
         self._index(labels)
 
     def _index(self, labels: dict[int, bytes]) -> None:
@@ -114,8 +117,9 @@ class Automaton:
                 node = edges.setdefault(node << 8 | byte, len(edges) + 1)
             ends[node] = token
             self.size[token] = len(label)
-        self.edges = np.array(sorted(edges))
-        self.child = np.array([edges[e] for e in self.edges.tolist()])
+        kind = np.int32 if len(edges) < 2**23 else np.int64
+        self.edges = np.array(sorted(edges), dtype=kind)
+        self.child = np.array([edges[e] for e in self.edges.tolist()], dtype=kind)
         self.token = np.array([ends.get(node, -1) for node in range(len(edges) + 1)])
 
     def has_arc(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
@@ -126,7 +130,8 @@ class Automaton:
     def _arcs(self, text: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and tokens of all labels that occur in ``text`` with enough ``room`` behind."""
         start = np.arange(len(text))
-        node, depth, places, tokens = np.zeros(len(text), dtype=np.int64), 0, [], []
+        text = text.astype(self.edges.dtype)
+        node, depth, places, tokens = np.zeros_like(text), 0, [], []
         while len(start):
             edge = node << 8 | text[start + depth]
             at = np.searchsorted(self.edges, edge).clip(max=len(self.edges) - 1)
@@ -148,14 +153,14 @@ class Automaton:
         """
         size = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         stop = np.cumsum(size)
-        text = np.frombuffer(b"".join(words), dtype=np.uint8).astype(np.int64)
+        text = np.frombuffer(b"".join(words), dtype=np.uint8)
         offset = np.arange(len(text)) - np.repeat(stop - size, size)
         place, token = self._arcs(text, np.repeat(size, size) - offset)
         order = np.argsort(offset[place], kind="stable")
         place, token = place[order], token[order]
         bounds = np.searchsorted(offset[place], np.arange(size.max(initial=0) + 1))
         # State before each byte (the start of a word is reached), and the token that ends there.
-        state = np.where(offset == 0, 0, -1)
+        state = np.where(offset == 0, 0, -1).astype(self.gaps.dtype)
         state, by = np.append(state, -1), np.full(len(text) + 1, -1)
         first = np.append(offset == 0, True)
         for low, high in zip(bounds[:-1], bounds[1:]):
@@ -221,10 +226,10 @@ class Codec:
         # Letters after one space at most are a word, without asking the pattern.
         plain = {chunk for chunk in new if chunk[chunk[0] == " ":].isalpha()}
         split = {chunk: self._words(chunk) for chunk in new - plain}
-        words = sorted(plain.union(*split.values()) - self.added.keys())
-        packed = dict(zip(words, self.automaton.encode([w.encode() for w in words])))
+        of_words = lambda words: zip(words, self.automaton.encode([word.encode() for word in words]))
+        self.known.update(of_words(sorted(plain)))
+        packed = dict(of_words(sorted(set().union(*split.values()) - self.added.keys())))
         packed |= {text: i.to_bytes(4, "little") for text, i in self.added.items()}
-        self.known |= {chunk: packed[chunk] for chunk in plain}
         self.known |= {chunk: b"".join(map(packed.__getitem__, parts)) for chunk, parts in split.items()}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
