@@ -845,7 +845,8 @@ def quarantine_replies(spark, source_dir, store: TableStore | None = None):
     return store.publish("quarantine", faulty).select("feed", "response_id", "reason")
 
 
-def published_corrections(spark, source_dir, store: TableStore | None = None):
+def published_corrections(spark, source_dir, first: dt.date = dt.date(2026, 6, 20), last: dt.date = loads.RUN_DATE,
+                          store: TableStore | None = None):
     """Figures of the marts that catching up on missed loads changes.
 
     Publishes the marts, catches up on the loads, publishes again and compares.
@@ -858,7 +859,7 @@ def published_corrections(spark, source_dir, store: TableStore | None = None):
         return _publish_marts(store, marts.build_marts(raw))
 
     before = publish()
-    catch_up_loads(spark, source_dir, store=store)
+    catch_up_loads(spark, source_dir, first, last, store)
     after = publish()
     changes = [insights.corrected_figures(name, key, before[name], after[name]) for name, key in marts.MART_KEYS.items()]
     found = store.publish("corrections", reduce(DataFrame.unionByName, changes))

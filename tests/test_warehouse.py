@@ -112,10 +112,10 @@ def test_a_page_of_one_series_skips_row_groups(spark, store, monkeypatch):
 
 
 def test_corrections_name_changed_figures_once(spark, store):
-    source = data_dir("sf0.001")
-    found = jobs.published_corrections(spark, source, store)
+    source, day = data_dir("sf0.001"), D(2026, 6, 30)
+    found = jobs.published_corrections(spark, source, day, day, store)
     rows = found.collect()
     assert rows and {r.mart for r in rows} <= set(marts.MARTS)
     assert len({tuple(r)[:4] for r in rows}) == len(rows) and all(r.old_value != r.new_value for r in rows)
     assert all(len(store.versions(name)) == 1 for name in marts.MARTS)
-    assert jobs.published_corrections(spark, source, store).count() == 0
+    assert jobs.published_corrections(spark, source, day, day, store).count() == 0
