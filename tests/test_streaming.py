@@ -94,3 +94,13 @@ def test_gold_stream_across_restart_matches_batch_merge_of_the_replies(spark, sc
     batch = loads.upsert_gold(read_table(spark, source, "gold_prices"), no_csv,
                               read_table(spark, source, "gold_responses"))
     assert _rows(streamed, spec) == _rows(batch, spec)
+
+
+def test_a_second_call_on_a_lasting_store_reads_only_new_files(spark, scratch):
+    source = data_dir("sf0.001")
+    store = TableStore(spark, f"{scratch}/streams")
+    first = jobs.stream_gold_upsert(spark, source, store)
+    rows = sorted(map(tuple, first.collect()))
+    assert store.versions("gold_prices_tracked") == [1]
+    again = jobs.stream_gold_upsert(spark, source, store)
+    assert store.versions("gold_prices_tracked") == [1] and sorted(map(tuple, again.collect())) == rows
