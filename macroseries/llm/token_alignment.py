@@ -53,6 +53,9 @@ def common_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int,
     groups, parts = [], [(0, len(ends_a), 0, len(ends_b))]
     while parts:
         a, a_stop, b, b_stop = parts.pop()
+        if a_stop - a == 1 or b_stop - b == 1:
+            groups.append((a, a_stop, b, b_stop))  # a single token has no end inside
+            continue
         middle, last = (a + a_stop) // 2 - 1, a_stop - 1
         # From the middle on to the end, then from there back to the start.
         for cut in chain(range(max(middle, a), last), range(middle - 1, a - 1, -1)):
