@@ -86,8 +86,12 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def _pair(first: Column, second: Column) -> Column:
+    return F.xxhash64(first, second)
+
+
 def _pairs(hashes: Column) -> Column:
-    return _bind(hashes, lambda h: _combine(h, h, 1, lambda a, b: F.xxhash64(a, b)))
+    return _bind(hashes, lambda h: _combine(h, h, 1, _pair))
 
 
 def _words(text: Column) -> Column:
@@ -109,11 +113,15 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("trusted", F.lit(1)))
     texts = _with_computed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
                            .select("trusted", "text"), words=_words(F.col("text")))
-    texts = _with_computed(texts, hashes=_hashes(F.col("words")))
-    kinds = _ngrams(F.col("words"), F.col("hashes"), _pairs(F.col("hashes")))
-    placed = lambda kind: lambda h: _bucket(h) + F.lit(kind * KIND_BUCKETS)
-    buckets = F.concat(*[F.transform(ngrams, placed(kind)) for kind, ngrams in enumerate(kinds)])
-    counts = (texts.select("trusted", F.explode(buckets).alias("bucket"))
+    # A row for each word and the next one: counting needs no arrays of hashes.
+    after = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0)))
+    words = texts.select("trusted", F.inline(F.arrays_zip(F.col("words").alias("word"), after.alias("next"))))
+    ending = lambda name: F.substring(name, -2, 2)
+    kinds = [F.xxhash64("word"), _pair(F.xxhash64("word"), F.xxhash64("next")),
+             _pair(F.xxhash64(ending("word")), F.xxhash64(ending("next")))]
+    buckets = F.array(*[F.when(F.lit(kind == 0) | F.col("next").isNotNull(), _bucket(ngram) + F.lit(kind * KIND_BUCKETS))
+                        for kind, ngram in enumerate(kinds)])
+    counts = (words.select("trusted", F.explode(buckets).alias("bucket")).dropna(subset="bucket")
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted")).collect())
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for row in counts:
