@@ -1,11 +1,15 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 The probability of a word is that of its class, given the words before it, times
-that of the word within its class. The class factor is a softmax over hashed
+that of the word within its class. The class is chosen in two steps, each a softmax
+over a few: first a group of classes, then one of the group. Both rest on hashed
 features: the previous word, the one before it (a skip), and both together. Tasks
 follow the gradient over their own texts, and Spark averages their weights. The
 word factor follows from corpus counts alone.
 
+The more text there is to learn from, the more rows the table of weights has, so
+that fewer features share one.
+
 Frequent words are classes of their own, other words share a class by their last
 two bytes. A bounded table of the most frequent words is sent to the tasks. The
 rarer ones meet their counts in a join, so the vocabulary may grow with the data.
@@ -29,8 +33,14 @@ from macroseries.session import materialise
 END = b"\n"
 WORD_CLASSES, ENDING_CLASSES = 32, 31
 CLASSES = WORD_CLASSES + ENDING_CLASSES + 1
-BUCKET_BITS = 12
+GROUPS = 8
+MEMBERS = CLASSES // GROUPS
+# Weights of a feature: one row for the group, and one for the members of each group.
+FEATURE_ROWS = GROUPS + 1
 ORDERS = 3
+# Each order has as many features as the root of the number of training tokens, to
+# a power of two. The largest table takes 113 MB, so that it fits into every task.
+MIN_BITS, MAX_BITS = 8, 17
 # Words that make up at least one part in so many of the corpus are sent to the
 # tasks, so there can be no more of them than this.
 HOT_WORDS = 1 << 20
@@ -66,8 +76,8 @@ class Tokens:
         return cls(hashes.view(np.int64), endings, np.concatenate(parts or [np.empty(0, np.int32)]),
                    np.array([len(p) for p in parts], dtype=np.int64))
 
-    def features(self) -> np.ndarray:
-        """Rows of the weight table that speak for each token, by feature."""
+    def features(self, bits: int) -> np.ndarray:
+        """Numbers of the features that speak for each token; each order has 2 ** ``bits``."""
         hashes = self.hashes.view(np.uint64)[self.words]
         first = np.cumsum(self.sizes) - self.sizes
         one = np.concatenate([[np.uint64(0)], hashes[:-1]])
@@ -75,8 +85,8 @@ class Tokens:
         two = np.concatenate([[np.uint64(0)], one[:-1]])
         two[first] = 0
         mixed = [one, two ^ np.uint64(0x9E3779B97F4A7C15), one * np.uint64(31) + two]
-        return np.stack([(m * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
-                         + np.uint16(i << BUCKET_BITS) for i, m in enumerate(mixed)])
+        return np.stack([(m * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)).astype(np.int32)
+                         + np.int32(i << bits) for i, m in enumerate(mixed)])
 
 
 @dataclass(frozen=True)
@@ -92,6 +102,75 @@ class Classes:
                          for h, e in zip(tokens.hashes.tolist(), tokens.endings.tolist())], dtype=np.int32)
 
 
+@dataclass(frozen=True)
+class Choices:
+    """What is chosen for some tokens: a group for each, then a member for each.
+
+    ``rows`` are the rows of weights that speak for a choice, by order of feature,
+    and ``tables`` the row of the bias.
+    """
+
+    rows: np.ndarray
+    tables: np.ndarray
+    chosen: np.ndarray
+
+    @classmethod
+    def of(cls, features: np.ndarray, classes: np.ndarray) -> Choices:
+        group, member = np.divmod(classes, MEMBERS)
+        rows = features * FEATURE_ROWS
+        return cls(np.hstack([rows, rows + 1 + group]), np.concatenate([np.zeros_like(group), group + 1]),
+                   np.concatenate([group, member]))
+
+
+@dataclass(frozen=True)
+class Softmax:
+    """Weights of the choices: ``bias`` has a row for groups and one for each group's members."""
+
+    bits: int
+    bias: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def untrained(cls, bits: int, totals: np.ndarray) -> Softmax:
+        """Classes are as likely as their tokens, ``totals``, make them."""
+        members = (totals + 1).reshape(GROUPS, MEMBERS)
+        groups = members.sum(axis=1)
+        bias = np.log(np.vstack([groups / groups.sum(), members / groups[:, None]])).astype(np.float32)
+        return cls(bits, bias, np.zeros(((ORDERS << bits) * FEATURE_ROWS, MEMBERS), dtype=np.float32))
+
+    def likely(self, choices: Choices) -> np.ndarray:
+        """Probability of everything that could be chosen, a row for each choice."""
+        out = self.bias.take(choices.tables, axis=0)
+        for rows in choices.rows:
+            out += self.weights.take(rows, axis=0)
+        np.exp(out.clip(-40, 40, out=out), out=out)
+        out /= (out @ np.ones(MEMBERS, dtype=np.float32))[:, None]
+        return out
+
+    def log10(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Log-probability of each token's class."""
+        choices = Choices.of(features, classes)
+        found = np.log10(self.likely(choices)[np.arange(len(choices.chosen)), choices.chosen])
+        return found[:len(classes)] + found[len(classes):]
+
+    def follow_gradient(self, features: np.ndarray, classes: np.ndarray, squares: np.ndarray, seen: np.ndarray,
+                        rate: float) -> None:
+        """One step over some tokens, with a rate of its own for each row of weights."""
+        choices = Choices.of(features, classes)
+        gradient = self.likely(choices)
+        gradient[np.arange(len(choices.chosen)), choices.chosen] -= 1
+        for rows in choices.rows:
+            order = np.argsort(rows)
+            ordered = rows[order]
+            first = np.flatnonzero(np.diff(ordered, prepend=-1))
+            total = np.add.reduceat(gradient.take(order, axis=0), first, axis=0)
+            rows = ordered[first]
+            squares[rows] += np.einsum("nk,nk->n", total, total)
+            total *= (rate / np.sqrt(squares[rows] + 1e-6))[:, None]
+            self.weights[rows] = self.weights.take(rows, axis=0) - total
+            seen[rows] += np.diff(first, append=len(ordered))
+
+
 @dataclass(frozen=True)
 class MaxentModel:
     """A trained model.
@@ -107,38 +186,7 @@ class MaxentModel:
     hot_n: np.ndarray
     classes: Classes
     class_size: np.ndarray
-    bias: np.ndarray
-    weights: np.ndarray
-
-
-def _softmax(bias: np.ndarray, weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    logits = bias + weights[features[0]]
-    for rows in features[1:]:
-        logits += weights[rows]
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
-
-
-def _follow_gradient(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, bias: np.ndarray,
-                     features: np.ndarray, target: np.ndarray, rate: float) -> None:
-    """One step over some tokens, with a rate of its own for each weight row.
-
-    Rows are 16-bit numbers, which numpy sorts by radix.
-    """
-    gradient = _softmax(bias, weights, features)
-    gradient[np.arange(len(target)), target] -= 1
-    for rows in features:
-        order = np.argsort(rows, kind="stable")
-        ordered = rows[order]
-        first = np.flatnonzero(np.diff(ordered.astype(np.int32), prepend=-1))
-        total = np.add.reduceat(gradient[order], first, axis=0)
-        rows = ordered[first]
-        squares[rows] += np.einsum("nk,nk->n", total, total)
-        total *= (rate / np.sqrt(squares[rows] + 1e-6))[:, None]
-        weights[rows] -= total
-        seen[rows] += np.diff(first, append=len(ordered))
+    softmax: Softmax
 
 
 def count_words(docs: DataFrame, text: str, training: str) -> DataFrame:
@@ -180,33 +228,34 @@ def train(docs: DataFrame, training: str, text: str = "text", rate: float = 0.3)
         at = words.get(r["word"], endings.get(r["ending"], CLASSES - 1))
         total[at] += r["n"]
         distinct[at] += r["v"]
-    bias = np.log((total + 1) / (total.sum() + CLASSES)).astype(np.float32)
+    bits = int(np.clip(np.log2(total.sum() + 1) // 2, MIN_BITS, MAX_BITS))
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights = np.zeros((ORDERS << BUCKET_BITS, CLASSES), dtype=np.float32)
-        squares, seen = np.zeros(len(weights), dtype=np.float32), np.zeros(len(weights), dtype=np.int64)
+        softmax = Softmax.untrained(bits, total)
+        squares = np.zeros(len(softmax.weights), dtype=np.float32)
+        seen = np.zeros(len(softmax.weights), dtype=np.int64)
         for batch in batches:
             tokens = Tokens.of(batch["text"])
-            features, target = tokens.features(), classes.of(tokens)[tokens.words]
+            features, target = tokens.features(bits), classes.of(tokens)[tokens.words]
             for start in range(0, len(target), STEP):
                 part = slice(start, start + STEP)
-                _follow_gradient(weights, squares, seen, bias, features[:, part], target[part], rate)
+                softmax.follow_gradient(features[:, part], target[part], squares, seen, rate)
         rows = np.flatnonzero(seen)
         if not len(rows):
             return  # this task had no text to learn from
-        yield pd.DataFrame({"row": rows, "seen": seen[rows], "weight": list(weights[rows] * seen[rows, None])})
+        yield pd.DataFrame({"row": rows, "seen": seen[rows], "weight": list(softmax.weights[rows] * seen[rows, None])})
 
-    mean = [(F.sum(F.col("weight")[i]) / F.sum("seen")).cast("float").alias(f"w{i}") for i in range(CLASSES)]
+    mean = [(F.sum(F.col("weight")[i]) / F.sum("seen")).cast("float").alias(f"w{i}") for i in range(MEMBERS)]
     learned = (docs.where(F.col(training)).select(F.col(text).alias("text"))
                .mapInPandas(learn, "row long, seen long, weight array<float>")
-               .groupBy("row").agg(*mean).toPandas())
-    weights = np.zeros((ORDERS << BUCKET_BITS, CLASSES), dtype=np.float32)
-    weights[learned["row"].to_numpy(dtype=int)] = learned.drop(columns="row").to_numpy(dtype=np.float32)
+               .groupBy("row").agg(*mean).toArrow())
+    softmax = Softmax.untrained(bits, total)
+    softmax.weights[learned["row"].to_numpy()] = np.column_stack([learned[f"w{i}"].to_numpy() for i in range(MEMBERS)])
     every = counts.agg(F.sum("n_all")).first()[0] or 0
     hot = counts.where(F.col("n_all") * HOT_WORDS >= every).select("word", "n").toPandas().sort_values("word")
     return MaxentModel(int(total.sum()), int(distinct.sum()), counts.select("word", "n"),
                        hot["word"].to_numpy(dtype=np.int64), hot["n"].to_numpy(dtype=np.int64),
-                       classes, total + distinct + 1, bias, weights)
+                       classes, total + distinct + 1, softmax)
 
 
 def score(docs: DataFrame, model: MaxentModel, text: str = "text") -> DataFrame:
@@ -222,18 +271,17 @@ def score(docs: DataFrame, model: MaxentModel, text: str = "text") -> DataFrame:
     docs = docs.drop("n_tokens", "n_known", "base_score", "score")
     others = [c for c in docs.columns if c != text]
     row, part = fresh_name(docs, "row"), fresh_name(docs, "part")
-    hot, hot_n, classes, bias, weights = model.hot, model.hot_n, model.classes, model.bias, model.weights
+    hot, hot_n, classes, softmax = model.hot, model.hot_n, model.classes, model.softmax
     log_size = np.log10(model.class_size)
 
     @F.pandas_udf("tokens long, known long, words double, context double, rare array<long>")
     def judge(texts: pd.Series) -> pd.DataFrame:
         tokens = Tokens.of(texts)
-        features, target = tokens.features(), classes.of(tokens)[tokens.words]
+        features, target = tokens.features(softmax.bits), classes.of(tokens)[tokens.words]
         chance = np.empty(len(target))
         for start in range(0, len(target), STEP):
             step = slice(start, start + STEP)
-            likely = _softmax(bias, weights, features[:, step])
-            chance[step] = np.log10(likely[np.arange(len(likely)), target[step]])
+            chance[step] = softmax.log10(features[:, step], target[step])
         place = np.searchsorted(hot, tokens.hashes).clip(max=len(hot) - 1)
         found = hot[place] == tokens.hashes
         n = np.where(found, hot_n[place], 0)
