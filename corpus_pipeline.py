@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from macroseries.llm import language_id, packing, quality_rules, secret_scan, simhash
 from macroseries.llm.queries import vocabulary
+from macroseries.llm.shared import fresh_name
 from macroseries.session import materialise
 from macroseries.sources.tables import table_path
 
@@ -23,8 +24,11 @@ SEQUENCE_TOKENS = 2048
 def keep_good_text(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     trusted = spark.read.parquet(table_path(directory, "labels")).where("quality = 1")
-    judged = quality_rules.judge(docs, quality_rules.ngram_log_ratios(docs, trusted))
-    return judged.where("kept").select(*docs.columns)
+    # The other columns wait in a struct, where the names of measures cannot meet theirs.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(*others).alias("others"))
+    judged = quality_rules.judge(packed, quality_rules.ngram_log_ratios(docs, trusted))
+    return judged.where("kept").select(*[F.col("others")[c].alias(c) if c in others else c for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
@@ -36,10 +40,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, directory: str) -
     if labelled.isEmpty():
         return docs
     model = language_id.with_limits(labelled, language_id.train(labelled))
+    name = fresh_name(docs, "found")
     found = language_id.predict(F.col("text"), model)
-    return (docs.select("*", F.inline(F.array(F.struct(found.alias("_found")))))
-            .where((F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE))
-            .withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns))
+    return (docs.select("*", F.inline(F.array(F.struct(found.alias(name)))))
+            .where((F.col(name)["lang"] != language_id.UNKNOWN) & (F.col(name)["score"] >= MIN_LANGUAGE_SCORE))
+            .withColumn("lang", F.coalesce(F.col("lang"), F.col(name)["lang"])).select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
@@ -50,8 +55,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, directory: str) -
 def redact_secrets(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
     forest = secret_scan.train(spark, secret_scan.weak_labels(docs))
-    clean = secret_scan.redact(F.col("text"), F.col("_found"))
-    return (docs.withColumn("_found", secret_scan.findings(F.col("text"), forest))
+    name = fresh_name(docs, "found")
+    clean = secret_scan.redact(F.col("text"), F.col(name))
+    return (docs.withColumn(name, secret_scan.findings(F.col("text"), forest))
             .withColumn("text", clean).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
