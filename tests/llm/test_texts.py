@@ -139,6 +139,47 @@ def test_word_scores_equal_a_plain_count_and_the_model_beats_them(spark, docs):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_class_probabilities_equal_a_plain_softmax_and_learn():
+    rng = np.random.default_rng(9)
+    model = language_model.Softmax.untrained(8, np.arange(language_model.CLASSES))
+    model.weights[:] = rng.normal(size=model.weights.shape)
+    features = (rng.integers(0, 256, (3, 20)) + 256 * np.arange(3)[:, None]).astype(np.int32)
+    found = np.stack([model.log10(features, np.full(20, c)) for c in range(language_model.CLASSES)])
+    assert (10.0 ** found).sum(axis=0) == pytest.approx(np.ones(20), rel=1e-4)
+
+    def log_softmax(table, at, token):
+        logits = model.bias[table] + sum(model.weights[f * language_model.FEATURE_ROWS + table] for f in features[:, token])
+        return math.log10(math.exp(logits[at]) / sum(map(math.exp, logits)))
+
+    for c in range(language_model.CLASSES):
+        group, member = divmod(c, language_model.MEMBERS)
+        assert found[c] == pytest.approx([log_softmax(0, group, t) + log_softmax(group + 1, member, t) for t in range(20)], abs=1e-4)
+    classes = rng.integers(0, language_model.CLASSES, 20)
+    before = model.log10(features, classes).sum()
+    squares, seen = np.zeros(len(model.weights), dtype=np.float32), np.zeros(len(model.weights), dtype=np.int64)
+    for _ in range(20):
+        model.follow_gradient(features, classes, squares, seen, 0.1)
+    assert model.log10(features, classes).sum() > before / 2 and seen.sum() == 20 * 20 * 2 * 3
+
+
+def test_pipeline_stages_leave_columns_with_clashing_names_alone(spark, tmp_path):
+    rng = np.random.default_rng(10)
+    words = "the of and to with from that this river stone bridge market winter garden letter music".split()
+    texts = [" ".join(rng.choice(words, 80)) for _ in range(60)]
+    docs = spark.createDataFrame(
+        [(i, t, "en", "web", len(t), "a", -1, "b", "c", "d") for i, t in enumerate(texts)],
+        "doc_id long, text string, lang string, source string, n_chars long, kept string, n_words long, _found string, "
+        "found string, others string")
+    spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        assert sorted(out.collect()) == sorted(docs.collect()), stage.__name__
+    _, pack = corpus_pipeline.STAGES[-1]
+    assert {r.doc_id for r in pack(spark, docs, str(tmp_path)).collect()} == set(range(60))
+
+
 def test_secrets_are_found_and_masked(spark):
     # The credentials are made up for the test.
     rng = np.random.default_rng(4)
