@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from macroseries.plans import loads
 from macroseries.schemas import GOLD_CSV_LINES, GOLD_RESPONSES, INDEX_RESPONSES, INDICATOR_RESPONSES
@@ -53,6 +54,21 @@ def test_fx_series_one_row_per_element_pair_from_request(spark):
     ]
 
 
+@pytest.mark.parametrize("columns", [("response_id",), ("base", "quote")])
+def test_range_replies_of_one_file_are_unpacked_by_many_tasks(spark, columns):
+    # Made-up range replies of many pairs, all in one partition.
+    body = '[{"date":"2026-06-25","rate":1.25},{"date":"2026-06-26","rate":1.5}]'
+    data = [(i, "USD", f"Q{i}", None, D(2026, 6, 25), D(2026, 6, 26), body, T0) for i in range(50)]
+    df = spark.createDataFrame(data, FX_SCHEMA).coalesce(1)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # small partitions would be merged
+    spark.conf.set(merging, "false")
+    try:
+        rows = replies.fx_elements(df, columns).select(F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(merging)
+    assert len(rows) == 100 and len(set(rows)) > 2
+
+
 def test_gold_reply_rules(spark):
     schema = "response_id bigint, req_date date, body string, fetched_at timestamp_ntz"
     # Made-up gold replies covering each rule.
