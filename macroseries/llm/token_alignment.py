@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from array import array
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 
@@ -36,6 +37,9 @@ _OTHER = "\\t\\x0b-\\r\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u20
 _CHUNK = re.compile(f"[{_SPACE}]*+(?:[^{_SPACE}]++(?:[{_OTHER}][{_SPACE}]*+)?+)++|[{_SPACE}]++")
 # A worker forgets the chunks it has aligned when it holds so many.
 REMEMBERED_CHUNKS = 300_000
+# So many texts are handed back together. Their groups and links take several times
+# the room of the texts, so a whole batch of long texts would fill a worker's memory.
+TEXTS_AT_ONCE = 500
 # Links that make up at least one part in so many of all are sent to the tasks, so
 # there can be no more of them than this.
 HOT_LINKS = 1 << 18
@@ -120,6 +124,13 @@ class Aligner:
         a, b, groups, links = zip(*found)
         return sum(a), sum(b), ";".join(groups), b"".join(links)
 
+    def tables(self, texts: pd.Series) -> Iterator[pd.DataFrame]:
+        """Alignments of the texts in order, as tables of at most ``TEXTS_AT_ONCE`` rows."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            part = texts.iloc[start:start + TEXTS_AT_ONCE]
+            found = pd.DataFrame([self.align(t) for t in part], columns=["n_a", "n_b", "groups", "links"])
+            yield found.assign(links=[np.frombuffer(packed, dtype=np.int64) for packed in found["links"]])
+
 
 @lru_cache(maxsize=1)
 def _aligner(byte_vocabulary: bytes, piece_model: bytes) -> Aligner:
@@ -136,10 +147,10 @@ def align(text: Column, byte_vocabulary: bytes, piece_model: bytes) -> Column:
     kind don't spell, has none of anything.
     """
     @F.pandas_udf("n_a long, n_b long, groups string, links array<long>")
-    def aligned(texts: pd.Series) -> pd.DataFrame:
+    def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         aligner = _aligner(byte_vocabulary, piece_model)
-        found = pd.DataFrame([aligner.align(t) for t in texts], columns=["n_a", "n_b", "groups", "links"])
-        return found.assign(links=[np.frombuffer(packed, dtype=np.int64) for packed in found["links"]])
+        for texts in batches:
+            yield from aligner.tables(texts)
 
     return aligned(F.coalesce(text, F.lit("")))
 

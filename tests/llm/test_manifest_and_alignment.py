@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -90,6 +91,14 @@ def test_alignment_and_link_counts_equal_a_plain_version(spark, tokenizer_dir, v
         assert {r["i"]: (r["count_sum"], r["n_best"]) for r in weighed} == sums
 
 
+def test_alignment_of_many_texts_comes_in_small_tables(tokenizer_dir, vocabulary):
+    aligner = token_alignment.Aligner(vocabulary, (tokenizer_dir / "piece_bpe_32k.model").read_bytes())
+    texts = pd.Series([f"text {i}" for i in range(token_alignment.TEXTS_AT_ONCE * 2 + 1)])
+    tables = list(aligner.tables(texts))
+    assert [len(t) for t in tables] == [token_alignment.TEXTS_AT_ONCE] * 2 + [1]
+    assert pd.concat(tables)["groups"].tolist() == [aligner.align(t)[2] for t in texts]
+
+
 def _plain_manifest(groups):
     digest = lambda parts: hashlib.sha256("".join(parts).encode()).hexdigest()
 
