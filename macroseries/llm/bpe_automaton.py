@@ -18,8 +18,8 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_right
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -38,7 +38,7 @@ _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPA
 # White space and what follows it up to the next; no word crosses such a place.
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # A worker forgets the chunks it has encoded when it holds so many.
-REMEMBERED_CHUNKS = 700_000
+REMEMBERED_CHUNKS = 500_000
 # So many characters are worked through together.
 BATCH_CHARS = 2_000_000
 
@@ -206,13 +206,19 @@ class Codec:
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
         self.added = {t["content"]: t["id"] for t in content["added_tokens"]}
         ids = {text: i for text, i in model["vocab"].items() if text not in self.added}
-        labels = {i: bytes(map(byte_of.__getitem__, text)) for text, i in ids.items()}
+        self.plain = {i: bytes(map(byte_of.__getitem__, text)) for text, i in ids.items()}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.automaton = Automaton(labels, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
-        self.labels = labels | {i: text.encode() for text, i in self.added.items()}
+        self.merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
+        self.labels = self.plain | {i: text.encode() for text, i in self.added.items()}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.added else None
-        self.known: dict[str, bytes] = {}
+        self.added_ids = {text: i.to_bytes(4, "little") for text, i in self.added.items()}
+        self.known = self.added_ids.copy()
+
+    @cached_property
+    def automaton(self) -> Automaton:
+        """Compiled at the first text to encode, as decoding needs the labels alone."""
+        return Automaton(self.plain, self.merges)
 
     def _words(self, chunk: str) -> list[str]:
         """Words of a chunk; an added token stands for itself."""
@@ -221,16 +227,15 @@ class Codec:
 
     def _learn(self, chunks: set[str]) -> None:
         if len(self.known) > REMEMBERED_CHUNKS:
-            self.known.clear()
-        new = {chunk for chunk in chunks if chunk not in self.known}
+            self.known = self.added_ids.copy()
+        new = chunks.difference(self.known)
         # Letters after one space at most are a word, without asking the pattern.
         plain = {chunk for chunk in new if chunk[chunk[0] == " ":].isalpha()}
         split = {chunk: self._words(chunk) for chunk in new - plain}
-        of_words = lambda words: zip(words, self.automaton.encode([word.encode() for word in words]))
-        self.known.update(of_words(sorted(plain)))
-        packed = dict(of_words(sorted(set().union(*split.values()) - self.added.keys())))
-        packed |= {text: i.to_bytes(4, "little") for text, i in self.added.items()}
-        self.known |= {chunk: b"".join(map(packed.__getitem__, parts)) for chunk, parts in split.items()}
+        # A word has the same ids as the chunk that is this word alone, so most are known.
+        words = sorted(plain.union(*split.values()).difference(self.known))
+        self.known.update(zip(words, self.automaton.encode([word.encode() for word in words])))
+        self.known.update([(chunk, b"".join(map(self.known.__getitem__, parts))) for chunk, parts in split.items()])
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Token ids of each text as packed little-endian unsigned 32-bit integers."""
@@ -277,10 +282,15 @@ def encode(text: Column, vocabulary: bytes) -> Column:
 
 
 def decode(ids: Column, vocabulary: bytes) -> Column:
-    """Text that packed ids stand for; null ids give null, an unknown id an error."""
+    """Text that packed ids stand for; null ids give null, an unknown id an error.
+
+    Spark doesn't chain a function over batches with the one that makes its input.
+    Ids that are also a column of their own are therefore encoded once, not twice.
+    """
     @F.pandas_udf("string")
-    def text(packed: pd.Series) -> pd.Series:
+    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         decoder = codec(vocabulary)
-        return pd.Series([None if p is None else decoder.decode(p) for p in packed], dtype=object)
+        for packed in batches:
+            yield pd.Series([None if p is None else decoder.decode(p) for p in packed], dtype=object)
 
     return text(ids)

@@ -55,6 +55,14 @@ def test_automaton_ids_and_texts_equal_the_tokenizers_library(spark, vocabulary)
     assert bpe_automaton.codec(vocabulary).decode(part) == reference.decode([20543])
 
 
+def test_ids_that_are_also_decoded_are_encoded_once(spark, vocabulary):
+    rows = spark.createDataFrame([("a text",)], "text string")
+    encoded = rows.select(bpe_automaton.encode(F.col("text"), vocabulary).alias("ids"))
+    both = encoded.select("ids", bpe_automaton.decode(F.col("ids"), vocabulary).alias("back"))
+    assert both._jdf.queryExecution().executedPlan().toString().count("packed(") == 1
+    assert both.first()["back"] == "a text"
+
+
 def _plain_alignment(text, vocabulary, model):
     bytes_of = {i: t for t, i in read_ranks(vocabulary).items()}
     first, second = Tokenizer.from_buffer(vocabulary), sentencepiece.SentencePieceProcessor(model_proto=model)
