@@ -36,15 +36,15 @@ _BOUNDARY = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 _LONG_RUN = re.compile(f"[{_SPACE}]{{{LONG_SPACE},}}")
 
 
-def segments(text: str, size: int = SEGMENT_CHARS) -> Iterator[str]:
-    """Cut a text where white space follows another character.
+def segments(text: str, size: int = SEGMENT_CHARS, boundary: re.Pattern[str] = _BOUNDARY) -> Iterator[str]:
+    """Cut a text where white space follows another character, or at another ``boundary``.
 
     No match of the split pattern crosses such a place, so the segments encode
     to the same ids as the whole text. A stretch without one stays whole.
     """
     start = 0
     while len(text) - start > size:
-        cut = _BOUNDARY.search(text, start + size)
+        cut = boundary.search(text, start + size)
         if cut is None:
             break
         yield text[start:cut.start()]

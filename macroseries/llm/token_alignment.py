@@ -6,18 +6,15 @@ The last tokens of a group are linked. How often two ids are linked in a whole
 corpus tells which tokens stand for each other, for example to carry embeddings or
 teacher probabilities from one vocabulary to the other.
 
-Groups are found by divide and conquer: a common end near the middle is looked up
-by bisection and parts the tokens in two, until a part has none inside.
+Common ends are looked up by bisection, for all tokens of a text at once. A worker
+keeps nothing of the texts that it has aligned.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -25,18 +22,13 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macroseries.llm.byte_bpe import LONG_SPACE, SPLIT_PATTERN, ByteBpe, read_ranks, segments
+from macroseries.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, read_ranks, segments
 from macroseries.llm.shared import fresh_name
 from macroseries.session import materialise
 
-# Unicode white space, and that other than blank and line feed.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_OTHER = "\\t\\x0b-\\r\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# A text up to the next blank or line feed that follows another character. No
-# token of either vocabulary crosses such a place.
-_CHUNK = re.compile(f"[{_SPACE}]*+(?:[^{_SPACE}]++(?:[{_OTHER}][{_SPACE}]*+)?+)++|[{_SPACE}]++")
-# A worker forgets the chunks it has aligned when it holds so many.
-REMEMBERED_CHUNKS = 300_000
+# A blank or line feed that follows a character other than white space. No token
+# of either vocabulary crosses such a place.
+_BOUNDARY = re.compile("(?<=[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000])(?=[ \n])")
 # So many texts are handed back together. Their groups and links take several times
 # the room of the texts, so a whole batch of long texts would fill a worker's memory.
 TEXTS_AT_ONCE = 500
@@ -44,92 +36,81 @@ TEXTS_AT_ONCE = 500
 # there can be no more of them than this.
 HOT_LINKS = 1 << 18
 
-# Tokens of each kind, their groups, and the links as packed 64-bit integers.
-Aligned = tuple[int, int, str, bytes]
+# Tokens of each kind, their groups, and the links.
+Aligned = tuple[int, int, str, np.ndarray]
 
 
-def common_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, int, int]]:
-    """Smallest groups of tokens that end together, in order.
+def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of both kinds that end together, in order.
 
-    Takes where each token ends; both lists ascend and have the same last end.
-    Returns the first token of each group and the one after its last, for both.
+    Takes where each token ends; both arrays ascend and have the same last end.
     """
-    groups, parts = [], [(0, len(ends_a), 0, len(ends_b))]
-    while parts:
-        a, a_stop, b, b_stop = parts.pop()
-        if a_stop - a == 1 or b_stop - b == 1:
-            groups.append((a, a_stop, b, b_stop))  # a single token has no end inside
-            continue
-        middle, last = (a + a_stop) // 2 - 1, a_stop - 1
-        # From the middle on to the end, then from there back to the start.
-        for cut in chain(range(max(middle, a), last), range(middle - 1, a - 1, -1)):
-            found = bisect_left(ends_b, ends_a[cut], b, b_stop)
-            if ends_b[found] == ends_a[cut]:
-                parts += [(cut + 1, a_stop, found + 1, b_stop), (a, cut + 1, b, found + 1)]
-                break
-        else:
-            groups.append((a, a_stop, b, b_stop))
-    return groups
+    found = np.searchsorted(ends_b, ends_a)
+    together = ends_b[found] == ends_a
+    return np.flatnonzero(together), found[together]
 
 
 class Aligner:
-    """Both tokenizers, and the alignment of the chunks of text seen lately."""
+    """Both tokenizers, and how their tokens are spelt."""
 
     def __init__(self, byte_vocabulary: bytes, piece_model: bytes) -> None:
-        self.bytes_a = {i: token for token, i in read_ranks(byte_vocabulary).items()}
+        bytes_a = {i: token for token, i in read_ranks(byte_vocabulary).items()}
         self.codec = ByteBpe(byte_vocabulary, SPLIT_PATTERN)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         names = [self.pieces.id_to_piece(i) for i in range(len(self.pieces))]
         if any("\n" in name or "▁" in name.lstrip("▁") for name in names):
             raise ValueError("a piece of the model crosses the start of a word or line")
-        self.bytes_b = {i: bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i)
-                        else name.replace("▁", " ").encode() for i, name in enumerate(names)}
-        self.known: dict[str, Aligned | None] = {}
-
-    def _align(self, texts: list[str]) -> list[Aligned | None]:
-        """Alignment of each text; None where the tokens spell something else."""
-        out = []
+        self.bytes_b = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i)
+                        else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.size_b = np.fromiter(map(len, self.bytes_b), dtype=np.int64)
+        self.size_a = np.zeros(max(bytes_a, default=-1) + 1, dtype=np.int64)
+        self.size_a[list(bytes_a)] = list(map(len, bytes_a.values()))
+        # Each id as text, followed by a comma, a bar or a semicolon.
+        self.width = max(len(self.size_a), len(self.size_b))
+        self.named = [f"{i}{mark}" for mark in ",|;" for i in range(self.width)]
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+        """Ids of each group, given the last tokens of the groups."""
+        marked_a, marked_b = a.copy(), b.copy()
+        marked_a[last_a] += self.width
+        marked_b[last_b] += 2 * self.width
+        # A token has behind it those of its kind, and the others' up to the group before or to its own.
+        before = np.repeat(np.append(0, last_b[:-1] + 1), np.diff(last_a, prepend=-1))
+        upto = np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + before] = marked_a
+        order[np.arange(len(b)) + upto] = marked_b
+        return "".join(map(self.named.__getitem__, order.tolist()))[:-1]
+
+    def _align(self, text: str) -> Aligned | None:
+        """Alignment of a text that isn't empty; None where the pieces spell something else."""
         # After a line feed, a text has the pieces that it has inside a longer one.
-        for text, found in zip(texts, self.pieces.encode(["\n" + t for t in texts], num_threads=1)):
-            short = len(text) <= LONG_SPACE
-            a = self.codec.encoding.encode_ordinary(text) if short else self.codec.encode(text).tolist()
-            b = found[2:]
-            spelt_a, spelt_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            if not b"".join(spelt_a) == b"".join(spelt_b) == text.encode():
-                out.append(None)
-                continue
-            groups = common_groups(list(accumulate(map(len, spelt_a))), list(accumulate(map(len, spelt_b))))
-            named_a, named_b = list(map(str, a)), list(map(str, b))
-            named = ";".join([f"{','.join(named_a[i:j])}|{','.join(named_b[k:m])}" for i, j, k, m in groups])
-            links = array("q", [a[j - 1] << 32 | b[m - 1] for _, j, _, m in groups])
-            out.append((len(a), len(b), named, links.tobytes()))
-        return out
+        pieces = self.pieces.encode("\n" + text, num_threads=1)[2:]
+        if b"".join(map(self.bytes_b.__getitem__, pieces)) != text.encode():
+            return None
+        a, b = self.codec.encode(text).astype(np.int64), np.array(pieces, dtype=np.int64)
+        last_a, last_b = common_ends(self.size_a[a].cumsum(), self.size_b[b].cumsum())
+        return len(a), len(b), self._groups(a, b, last_a, last_b), a[last_a] << 32 | b[last_b]
 
     def align(self, text: str) -> Aligned:
         """Alignment of a text with a blank before it."""
-        nothing = (0, 0, "", b"")
+        nothing = (0, 0, "", np.empty(0, dtype=np.int64))
         if not text:
             return nothing
-        found = []
-        for part in segments(" " + text):
-            chunks = _CHUNK.findall(part)
-            if len(self.known) > REMEMBERED_CHUNKS:
-                self.known.clear()
-            new = [chunk for chunk in set(chunks) if chunk not in self.known]
-            self.known.update(zip(new, self._align(new)))
-            found += map(self.known.__getitem__, chunks)
+        found = [self._align(part) for part in segments(" " + text, boundary=_BOUNDARY)]
+        if len(found) == 1:
+            return found[0] or nothing
         if None in found:
-            # What one chunk lacks, another might make up for.
-            return self._align([" " + text])[0] or nothing
+            # What one part lacks, another might make up for.
+            return self._align(" " + text) or nothing
         a, b, groups, links = zip(*found)
-        return sum(a), sum(b), ";".join(groups), b"".join(links)
+        return sum(a), sum(b), ";".join(groups), np.concatenate(links)
 
     def tables(self, texts: pd.Series) -> Iterator[pd.DataFrame]:
         """Alignments of the texts in order, as tables of at most ``TEXTS_AT_ONCE`` rows."""
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             part = texts.iloc[start:start + TEXTS_AT_ONCE]
-            found = pd.DataFrame([self.align(t) for t in part], columns=["n_a", "n_b", "groups", "links"])
-            yield found.assign(links=[np.frombuffer(packed, dtype=np.int64) for packed in found["links"]])
+            yield pd.DataFrame([self.align(t) for t in part], columns=["n_a", "n_b", "groups", "links"])
 
 
 @lru_cache(maxsize=1)

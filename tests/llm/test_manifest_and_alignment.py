@@ -107,6 +107,16 @@ def test_alignment_of_many_texts_comes_in_small_tables(tokenizer_dir, vocabulary
     assert pd.concat(tables)["groups"].tolist() == [aligner.align(t)[2] for t in texts]
 
 
+def test_an_aligner_keeps_no_texts_and_cuts_long_ones_where_no_token_crosses(tokenizer_dir, vocabulary):
+    aligner = token_alignment.Aligner(vocabulary, (tokenizer_dir / "piece_bpe_32k.model").read_bytes())
+    held = lambda: {name: len(value) for name, value in vars(aligner).items() if hasattr(value, "__len__")}
+    before = held()
+    text = "".join(f"word{i}\tand\u3000more {i}\n" for i in range(12_000))  # made up, longer than one part
+    (*found, links), (*whole, whole_links) = aligner.align(text), aligner._align(" " + text)
+    assert found == whole and links.tolist() == whole_links.tolist()
+    assert held() == before
+
+
 def _plain_manifest(groups):
     digest = lambda parts: hashlib.sha256("".join(parts).encode()).hexdigest()
 
