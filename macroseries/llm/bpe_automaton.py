@@ -23,7 +23,7 @@ from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,7 +40,10 @@ _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # A worker forgets the chunks it has encoded when it holds so many.
 REMEMBERED_CHUNKS = 500_000
 # So many characters are worked through together.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
+# So many texts or ids are handed back together, as a whole batch of long ones would
+# fill a worker's memory several times over.
+TEXTS_AT_ONCE = 250
 
 
 def _table_columns(derived: list[list[int]], roots: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -272,11 +275,20 @@ def codec(vocabulary: bytes) -> Codec:
     return Codec(vocabulary)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """Values of all batches in order, at most ``TEXTS_AT_ONCE`` together."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE).to_pylist()
+
+
 def encode(text: Column, vocabulary: bytes) -> Column:
     """Packed token ids of a text column; a null text counts as empty, which has none."""
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series(codec(vocabulary).encode(texts), dtype=object)
+    @F.arrow_udf("binary")
+    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = codec(vocabulary)
+        for texts in _slices(batches):
+            yield pa.array(encoder.encode(texts), type=pa.binary())
 
     return packed(F.coalesce(text, F.lit("")))
 
@@ -287,10 +299,10 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
     Spark doesn't chain a function over batches with the one that makes its input.
     Ids that are also a column of their own are therefore encoded once, not twice.
     """
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = codec(vocabulary)
-        for packed in batches:
-            yield pd.Series([None if p is None else decoder.decode(p) for p in packed], dtype=object)
+        for packed in _slices(batches):
+            yield pa.array([None if p is None else decoder.decode(p) for p in packed], type=pa.string())
 
     return text(ids)

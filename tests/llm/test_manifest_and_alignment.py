@@ -6,6 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -63,6 +64,14 @@ def test_ids_that_are_also_decoded_are_encoded_once(spark, vocabulary):
     assert both.first()["back"] == "a text"
 
 
+def test_ids_and_texts_are_worked_through_in_small_parts():
+    size = bpe_automaton.TEXTS_AT_ONCE
+    batches = [pa.array(range(2 * size + 1)), pa.array([], type=pa.int64()), pa.array([None, 7])]
+    parts = list(bpe_automaton._slices(iter(batches)))
+    assert [len(p) for p in parts] == [size, size, 1, 2]
+    assert sum(parts, []) == [*range(2 * size + 1), None, 7]
+
+
 def _plain_alignment(text, vocabulary, model):
     bytes_of = {i: t for t, i in read_ranks(vocabulary).items()}
     first, second = Tokenizer.from_buffer(vocabulary), sentencepiece.SentencePieceProcessor(model_proto=model)
