@@ -141,7 +141,7 @@ def aligned_tokens(spark: SparkSession, directory: str) -> DataFrame:
         _table(spark, directory, "documents").select("doc_id", found.alias("found"))
         .select("doc_id", "found.n_a", "found.n_b", F.size("found.links").cast("long").alias("n_links"),
                 F.when(F.col("found.n_a") > 0, F.sha2("found.groups", 256)).otherwise("").alias("groups_sha256"),
-                "found.links"), "aligned")
-    weighed = token_alignment.weigh(aligned, token_alignment.count_links(aligned))
+                "found.links", F.monotonically_increasing_id().alias("row")), "aligned")
+    weighed = token_alignment.weigh(aligned, token_alignment.count_links(aligned), row="row")
     return weighed.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best",
                           "count_sum", "groups_sha256")

@@ -143,36 +143,30 @@ def count_links(rows: DataFrame, links: str = "links") -> DataFrame:
     return materialise(counts.select("link", "n", (F.col("n") == F.max("n").over(second)).alias("best")), "links")
 
 
-def weigh(rows: DataFrame, counts: DataFrame, links: str = "links") -> DataFrame:
+def weigh(rows: DataFrame, counts: DataFrame, links: str = "links", row: str | None = None) -> DataFrame:
     """Replace the links of each row by ``count_sum``, the sum of their counts, and ``n_best``.
 
     ``counts`` comes from ``count_links``. A bounded number of frequent links is
     sent to the tasks, the others meet their counts in a join. A row without links,
     or with null ones, gets zeros. Columns already named so are replaced.
+
+    ``row`` names a stored column that differs in all rows. Without it the rows are
+    numbered and written first.
     """
     rows = rows.drop("count_sum", "n_best")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    hot = counts.where(F.col("n") * HOT_LINKS >= total).toPandas().sort_values("link")
-    keys = np.append(hot["link"].to_numpy(dtype=np.int64), np.iinfo(np.int64).max)
-    n, best = np.append(hot["n"].to_numpy(dtype=np.int64), 0), np.append(hot["best"].to_numpy(dtype=np.int64), 0)
-
-    @F.pandas_udf("total long, best long, rare array<long>")
-    def look_up(column: pd.Series) -> pd.DataFrame:
-        out = []
-        for found in column:
-            at = np.searchsorted(keys, found)
-            known = keys[at] == found
-            at = at[known]
-            out.append((n[at].sum(), best[at].sum(), found[~known]))
-        return pd.DataFrame(out, columns=["total", "best", "rare"])
-
-    row, part, more = (fresh_name(rows, name) for name in ("row", "part", "more"))
     others = [c for c in rows.columns if c != links]
-    weighed = materialise(rows.select(
-        *others, F.monotonically_increasing_id().alias(row),
-        look_up(F.coalesce(links, F.array().cast("array<long>"))).alias(part)), "weighed")
-    rare = (weighed.select(F.col(row).alias(row), F.explode(F.col(part)["rare"]).alias("link")).join(counts, "link")
-            .groupBy(row).agg(F.struct(F.sum("n").alias("total"), F.count_if("best").alias("best")).alias(more)))
-    added = lambda name: F.col(part)[name] + F.coalesce(F.col(more)[name], F.lit(0))
-    return weighed.join(rare, row, "left").select(
+    if row is None:
+        row = fresh_name(rows, "row")
+        rows = materialise(rows.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(counts.where(F.col("n") * HOT_LINKS >= total))
+    each = rows.select(F.col(row).alias("row"), F.explode(links).alias("link"))
+    # Sums of a row are made where its links are unpacked, so that few rows are shuffled.
+    found = [part.groupBy("row").agg(F.sum("n").alias("total"), F.count_if("best").alias("best"))
+             for part in (each.join(hot, "link"), each.join(hot, "link", "left_anti").join(counts, "link"))]
+    sums = fresh_name(rows, "sums")
+    weighed = found[0].unionByName(found[1]).groupBy(F.col("row").alias(row)).agg(
+        F.struct(F.sum("total").alias("total"), F.sum("best").alias("best")).alias(sums))
+    added = lambda name: F.coalesce(F.col(sums)[name], F.lit(0))
+    return rows.select(row, *[c for c in others if c != row]).join(weighed, row, "left").select(
         *others, added("total").alias("count_sum"), added("best").alias("n_best"))

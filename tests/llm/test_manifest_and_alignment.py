@@ -108,6 +108,14 @@ def test_alignment_and_link_counts_equal_a_plain_version(spark, tokenizer_dir, v
         assert {r["i"]: (r["count_sum"], r["n_best"]) for r in weighed} == sums
 
 
+def test_links_are_weighed_without_python(spark):
+    rows = spark.createDataFrame([(1, [5, 5, 6]), (2, []), (3, None)], "i int, links array<long>")
+    weighed = token_alignment.weigh(rows, token_alignment.count_links(rows), row="i")
+    assert {tuple(r) for r in weighed.collect()} == {(1, 5, 3), (2, 0, 0), (3, 0, 0)}
+    plan = weighed._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
 def test_alignment_of_many_texts_comes_in_small_tables(tokenizer_dir, vocabulary):
     aligner = token_alignment.Aligner(vocabulary, (tokenizer_dir / "piece_bpe_32k.model").read_bytes())
     texts = pd.Series([f"text {i}" for i in range(token_alignment.TEXTS_AT_ONCE * 2 + 1)])
