@@ -69,6 +69,16 @@ def test_range_replies_of_one_file_are_unpacked_by_many_tasks(spark, columns):
     assert len(rows) == 100 and len(set(rows)) > 2
 
 
+def test_a_task_unpacks_a_bounded_amount_of_text_however_well_it_compresses(spark):
+    # Made-up range replies that are alike, so that they need next to no room in a shuffle.
+    body = "[" + ",".join(['{"date":"2026-06-25","rate":1.25}'] * 2_000) + "]"
+    data = [(i, "USD", "HIJ", None, D(2026, 6, 25), D(2026, 6, 26), body, T0) for i in range(400)]
+    rows = replies.fx_elements(spark.createDataFrame(data, FX_SCHEMA))
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.countDistinct("response_id").alias("n")).collect()
+    assert sum(t["n"] for t in tasks) == 400
+    assert max(t["n"] for t in tasks) * len(body) < 2 * replies.TASK_TEXT
+
+
 def test_gold_reply_rules(spark):
     schema = "response_id bigint, req_date date, body string, fetched_at timestamp_ntz"
     # Made-up gold replies covering each rule.
