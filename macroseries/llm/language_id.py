@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 14
-# Positions that are hashed and scored at once.
-STEP = 1 << 19
+# Characters that are hashed and scored at once.
+STEP = 1 << 17
 UNKNOWN = "und"
 # Standard deviations that a text may lie below its language's labelled texts.
 SPREAD = 4.0
@@ -46,30 +46,44 @@ class LanguageModel:
     limits: np.ndarray | None = None
 
 
+def _groups(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """First and last (exclusive) of neighbouring texts that together have up to STEP characters, or of a longer one."""
+    first, held = 0, 0
+    for i, text in enumerate(texts):
+        if held and held + len(text) > STEP:
+            yield first, i
+            first, held = i, 0
+        held += len(text)
+    if texts:
+        yield first, len(texts)
+
+
 def _positions(texts: list[str]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """For steps over all characters: their text's number, and the buckets of
     the n-grams of each order that start there.
 
     Texts are lower-cased and kept apart by zeros, and an n-gram that touches a
-    zero falls into the bucket after the last.
+    zero falls into the bucket after the last. Few texts are spread out into arrays
+    at a time, which take many times the room of the texts.
     """
     gap = "\0" * (max(ORDERS) - 1)
-    lowered = [t.lower().replace("\0", " ") + gap for t in texts]
-    codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
-    for start in range(0, len(codes), STEP):
-        size = min(STEP, len(codes) - start)
-        window = codes[start:start + size + len(gap)]
-        window = np.pad(window, (0, size + len(gap) - len(window)))
-        mixed, found = np.zeros(size, dtype=np.uint32), []
-        for order in range(1, max(ORDERS) + 1):
-            last = window[order - 1:order - 1 + size]
-            mixed = (mixed + last + np.uint32(order)) * np.uint32(2654435761)
-            mixed ^= mixed >> np.uint32(15)
-            if order in ORDERS:
-                there = (window[:size] != 0) & (last != 0)
-                found.append(np.where(there, mixed >> np.uint32(18), BUCKETS).astype(np.int64))
-        yield owner[start:start + size], found
+    for first, end in _groups(texts):
+        lowered = [t.lower().replace("\0", " ") + gap for t in texts[first:end]]
+        codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        owner = np.repeat(np.arange(first, end), [len(t) for t in lowered])
+        for start in range(0, len(codes), STEP):
+            size = min(STEP, len(codes) - start)
+            window = codes[start:start + size + len(gap)]
+            window = np.pad(window, (0, size + len(gap) - len(window)))
+            mixed, found = np.zeros(size, dtype=np.uint32), []
+            for order in range(1, max(ORDERS) + 1):
+                last = window[order - 1:order - 1 + size]
+                mixed = (mixed + last + np.uint32(order)) * np.uint32(2654435761)
+                mixed ^= mixed >> np.uint32(15)
+                if order in ORDERS:
+                    there = (window[:size] != 0) & (last != 0)
+                    found.append(np.where(there, mixed >> np.uint32(18), BUCKETS).astype(np.int64))
+            yield owner[start:start + size], found
 
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang",

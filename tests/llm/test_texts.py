@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -65,6 +66,24 @@ def test_languages_of_held_out_texts(spark, docs):
         language_id.train(docs.where("false"))
 
 
+def test_scoring_many_texts_takes_no_more_memory_than_scoring_few():
+    weights = np.random.default_rng(2).random((2, language_id.BUCKETS + 1)).astype(np.float32)
+    weights[:, -1] = 0
+    model = language_id.LanguageModel(["en", "fr"], np.zeros(2), weights, np.ones(2))
+    # Made-up texts: one longer than a step, empty ones, and many short ones.
+    texts = ["", "no\0gap é " * 40_000, "", *[f"text {i} of many " * 100 for i in range(4_000)]]
+    tracemalloc.start()
+    try:
+        total, size = language_id._log_scores(texts, model)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * sum(map(len, texts))
+    for i in (0, 1, 2, 3, 2_000, len(texts) - 1):
+        alone = language_id._log_scores([texts[i]], model)
+        assert np.allclose(total[i], alone[0][0], rtol=1e-12) and size[i] == alone[1][0]
+
+
 def test_texts_in_a_language_that_was_not_learned_are_dropped(spark):
     words = {"en": "the of and to with from that this", "fr": "le les des une est pour dans été",
              "fi": "ja hän että kylä työ myös yöllä käydä"}
